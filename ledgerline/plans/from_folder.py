@@ -15,10 +15,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+
 from ledgerline import DEFAULT_GST_RATE, schemas
 from ledgerline.functions.money import money
-from ledgerline.operators import billing, normalize
-from ledgerline.plans import inputs
+from ledgerline.operators import (
+    approx,
+    baskets,
+    billing,
+    dedup,
+    graph,
+    models,
+    normalize,
+    quality,
+    ranking,
+    reports,
+)
+from ledgerline.plans import inputs, jobs
+from ledgerline.plans.receipts_table import ReceiptsTable
+from ledgerline.session import scratch_path
+from ledgerline.sinks.files import read_files
+from ledgerline.streaming import jobs as streams
 
 CLIENT_TOTALS_RATE = 1.1
 
@@ -108,4 +125,340 @@ def client_receipts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _round_money(receipts, "Total_price_with_gst")
 
 
+def _inputs(spark: SparkSession, data_dir: str):
+    return inputs.purchases(spark, data_dir), inputs.product_docs(spark, data_dir)
+
+
+# --- writing -----------------------------------------------------------------
+
+
+def write_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client receipts written as flat JSON Lines to a fresh folder and read back."""
+    receipts = billing.client_receipts(*_inputs(spark, data_dir))
+    back = jobs.write_and_read(receipts, scratch_path(spark, "write-json"), "json")
+    return _round_money(back, "Total_price_with_gst")
+
+
+def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched lines written as JSON, one folder per seller, and read back."""
+    purchases, docs = _inputs(spark, data_dir)
+    enriched = billing.enrich_lines(normalize.order_lines(purchases), normalize.product_catalog(docs))
+    return jobs.write_and_read(enriched, scratch_path(spark, "write-partitioned"), "json", "seller_name")
+
+
+def write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each save mode leaves after writing the receipts twice into one folder."""
+    receipts = billing.client_receipts(*_inputs(spark, data_dir))
+    out = jobs.save_modes_demo(receipts, scratch_path(spark, "write-modes"))
+    return _round_money(out, "Total_price_with_gst")
+
+
+def write_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts written in JSON, Parquet, ORC and CSV and read back, tagged by format."""
+    receipts = billing.client_receipts(*_inputs(spark, data_dir))
+    out = jobs.formats_demo(receipts, scratch_path(spark, "write-formats"))
+    return _round_money(out, "Total_price_with_gst")
+
+
+RECEIPTS_TABLE = "ledgerline_client_receipts"
+
+
+def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts saved as a named catalog table (created or replaced) and read back by name."""
+    receipts = billing.client_receipts(*_inputs(spark, data_dir))
+    return _round_money(jobs.save_receipts_table(receipts, RECEIPTS_TABLE), "Total_price_with_gst")
+
+
+def receipts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing job from files to JSON partitioned by client, read back."""
+    out = jobs.receipts_job(
+        spark,
+        inputs.table_path(data_dir, inputs.PURCHASES),
+        inputs.table_path(data_dir, inputs.PRODUCT_DOCS),
+        scratch_path(spark, "receipts-job"),
+    )
+    return _round_money(out, "Total_price_with_gst")
+
+
+def scan_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts from copies of both raw tables in Parquet, ORC, JSON and CSV, tagged by format."""
+    purchases, docs = _inputs(spark, data_dir)
+    out = jobs.receipts_by_format(spark, purchases, docs, scratch_path(spark, "scan-formats"))
+    return _round_money(out, "Total_price_with_gst")
+
+
+def order_lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order lines kept as Parquet partitioned by purchase date, read back."""
+    path = scratch_path(spark, "lines-by-day")
+    jobs.load_lines_by_day(inputs.purchases(spark, data_dir), path)
+    return jobs.read_lines_by_day(spark, path)
+
+
+# --- quality ---------------------------------------------------------------
+
+
+def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose item list yields no lines, set aside in their own table with a reason."""
+    path = scratch_path(spark, "purchase-quarantine")
+    jobs.quarantine_purchases(inputs.purchases(spark, data_dir), path)
+    return read_files(spark, path, quality.purchase_quarantine(inputs.purchases(spark, data_dir)).schema, "parquet")
+
+
+def bad_product_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog documents without a usable Id, set aside in their own table with a reason."""
+    return jobs.set_aside_bad_product_docs(inputs.product_docs(spark, data_dir), scratch_path(spark, "bad-docs"))
+
+
+def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines the catalog join drops, with the reason."""
+    return quality.orphan_lines(*_inputs(spark, data_dir))
+
+
+def null_amount_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog-matched lines whose amount is null, with the reason."""
+    return quality.null_amount_lines(*_inputs(spark, data_dir))
+
+
+def duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids listed in more than one catalog document."""
+    return quality.duplicate_products(normalize.product_catalog(inputs.product_docs(spark, data_dir)))
+
+
+def bad_purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose purchase date is missing, misformatted or impossible."""
+    return quality.bad_purchase_dates(inputs.purchases(spark, data_dir))
+
+
+def late_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that landed more than seven days after their purchase day."""
+    return quality.late_purchases(inputs.purchases(spark, data_dir))
+
+
+def item_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys found in item objects and how many objects hold each."""
+    return quality.item_key_profile(inputs.purchases(spark, data_dir))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts at each stage of the billing job."""
+    return quality.load_reconciliation(*_inputs(spark, data_dir))
+
+
+# --- deduplication ------------------------------------------------------------
+
+
+def dedup_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per purchase id, the one received first."""
+    return dedup.dedup_purchases(inputs.purchases(spark, data_dir))
+
+
+def feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered log messages and the original each repeats."""
+    return dedup.feed_duplicates(inputs.order_feed(spark, data_dir))
+
+
+# --- reports -------------------------------------------------------------------
+
+
+def seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.seller_totals(*_inputs(spark, data_dir)), "total_with_gst")
+
+
+def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.daily_totals(*_inputs(spark, data_dir)), "total_with_gst")
+
+
+def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.category_totals(*_inputs(spark, data_dir)), "total_with_gst")
+
+
+def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.product_sales(*_inputs(spark, data_dir)), "revenue_with_gst")
+
+
+def client_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.client_seller_totals(*_inputs(spark, data_dir)), "total_with_gst")
+
+
+def monthly_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.monthly_client_totals(*_inputs(spark, data_dir)), "total_with_gst")
+
+
+def client_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.client_running_totals(*_inputs(spark, data_dir)), "day_total", "running_total")
+
+
+def client_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.client_order_stats(inputs.purchases(spark, data_dir))
+
+
+def brand_color_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.brand_color_totals(*_inputs(spark, data_dir)), "total_with_gst")
+
+
+def seller_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.seller_month_rollup(*_inputs(spark, data_dir)), "total_with_gst")
+
+
+def client_totals_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.client_totals_normalized(*_inputs(spark, data_dir)), "Total_price_with_gst")
+
+
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_purchase_gaps(inputs.purchases(spark, data_dir))
+
+
+def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.basket_size_histogram(inputs.purchases(spark, data_dir))
+
+
+def product_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_price_stats(inputs.purchases(spark, data_dir))
+
+
+# --- rankings ------------------------------------------------------------------
+
+
+def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    receipts = billing.client_receipts(*_inputs(spark, data_dir))
+    return _round_money(ranking.top_clients(receipts), "Total_price_with_gst")
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.top_products_per_category(*_inputs(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.rfm_scores(*_inputs(spark, data_dir))
+
+
+# --- estimates and samples ---------------------------------------------------------
+
+
+def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_clients(inputs.purchases(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(approx.approx_order_value_quantiles(*_inputs(spark, data_dir)), "p50", "p90", "p99")
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(inputs.purchases(spark, data_dir))
+
+
+def sample_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_orders(inputs.purchases(spark, data_dir))
+
+
+# --- baskets, networks and models ----------------------------------------------------
+
+
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_pairs(inputs.purchases(spark, data_dir))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(inputs.purchases(spark, data_dir))
+
+
+def client_seller_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.client_seller_components(inputs.purchases(spark, data_dir))
+
+
+def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(models.client_segments(*_inputs(spark, data_dir)), "monetary")
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.product_recommendations(*_inputs(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(models.revenue_forecast(*_inputs(spark, data_dir)), "forecast_total_with_gst")
+
+
+# --- merges and incremental runs ----------------------------------------------------
+
+UPSERT_CUT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+INCREMENTAL_RUNS = 4
+
+
+def receipts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts of records received before 2024-07-01 UTC, with the later batch merged in."""
+    purchases, docs = _inputs(spark, data_dir)
+    out = jobs.receipts_upsert(spark, purchases, docs, scratch_path(spark, "receipts-upsert"), UPSERT_CUT)
+    return _round_money(out, "Total_price_with_gst")
+
+
+def incremental_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts kept current by runs that each take only newly received records."""
+    purchases, docs = _inputs(spark, data_dir)
+    root = scratch_path(spark, "incremental-receipts")
+    for bound in jobs.run_bounds(purchases, INCREMENTAL_RUNS):
+        jobs.incremental_run(spark, purchases, docs, root, bound)
+    return _round_money(ReceiptsTable(spark, root).read(), "Total_price_with_gst")
+
+
+# --- streams -------------------------------------------------------------------
+
+
+def _purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_files(spark, data_dir, schemas.PURCHASES, name_glob=f"{inputs.PURCHASES}.parquet")
+
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_files(spark, data_dir, schemas.ORDER_FEED, name_glob=f"{inputs.ORDER_FEED}.parquet")
+
+
+def receipts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client receipts maintained from the purchase files read as a stream."""
+    run = scratch_path(spark, "receipts-stream")
+    out = streams.receipts_stream(
+        _purchase_stream(spark, data_dir), inputs.product_docs(spark, data_dir), f"{run}/sink", f"{run}/checkpoint"
+    )
+    return _round_money(out, "Total_price_with_gst")
+
+
+def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxed sales per purchase day kept current from the purchase stream."""
+    run = scratch_path(spark, "daily-revenue-stream")
+    out = streams.daily_revenue_stream(
+        _purchase_stream(spark, data_dir), inputs.product_docs(spark, data_dir), f"{run}/sink", f"{run}/checkpoint"
+    )
+    return _round_money(out, "total_with_gst")
+
+
+def watermarked_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily taxed sales closed after a three-day lateness allowance."""
+    run = scratch_path(spark, "watermarked-daily-revenue")
+    out = streams.watermarked_daily_revenue(
+        _purchase_stream(spark, data_dir), inputs.product_docs(spark, data_dir), f"{run}/sink", f"{run}/checkpoint"
+    )
+    return _round_money(out, "total_with_gst")
+
+
+def arrival_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, lines and quarantined records per hour of arrival, from the purchase stream."""
+    run = scratch_path(spark, "arrival-rate-stream")
+    return streams.arrival_rate_stream(_purchase_stream(spark, data_dir), f"{run}/sink", f"{run}/checkpoint")
+
+
+def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-log messages landed as purchase-shaped rows; bad payloads quarantined."""
+    run = scratch_path(spark, "feed-ingest")
+    return streams.feed_ingest(
+        _feed_stream(spark, data_dir), f"{run}/landing", f"{run}/quarantine", f"{run}/checkpoint"
+    )
+
+
+def feed_receipts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client receipts from the order log, each redelivered payload counted once."""
+    run = scratch_path(spark, "feed-receipts-stream")
+    out = streams.feed_receipts_stream(
+        _feed_stream(spark, data_dir), inputs.product_docs(spark, data_dir), f"{run}/sink", f"{run}/checkpoint"
+    )
+    return _round_money(out, "Total_price_with_gst")
+
+
 RECEIPT_COLUMNS = [f.name for f in schemas.RECEIPTS.fields]

@@ -1,0 +1,25 @@
+"""Sinks: file writers with round-trip-safe options, catalog tables and save modes."""
+
+from ledgerline.sinks.files import (
+    FILE_FORMATS,
+    SAVE_MODES,
+    insert_into,
+    read_files,
+    save_table,
+    write_files,
+    write_json,
+    write_partitioned,
+    write_with_mode,
+)
+
+__all__ = [
+    "FILE_FORMATS",
+    "SAVE_MODES",
+    "insert_into",
+    "read_files",
+    "save_table",
+    "write_files",
+    "write_json",
+    "write_partitioned",
+    "write_with_mode",
+]
