@@ -59,8 +59,39 @@ def normalize_rows(rows, digits: int = 4) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def assert_same_rows(spark_df, expected_rows, digits: int = 4, expected_cols=None):
-    """Multiset equality after rounding floats; NaN equals NaN, None equals None."""
+def _close(a, b, rel: float, unit: float) -> bool:
+    """Equal within ``rel``, or one rounding unit apart (a value near a rounding tie)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1.5 * unit)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, unit) for x, y in zip(a, b))
+    return a == b
+
+
+def _signature(row) -> tuple:
+    """The row without its float values, for pairing rows that differ only in floats."""
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def _pair_within_tolerance(missing: Counter, extra: Counter, rel: float, unit: float) -> tuple[Counter, Counter]:
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, cand in enumerate(right):
+            if _signature(cand) == _signature(row) and _close(row, cand, rel, unit):
+                right.pop(i)
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
+def assert_same_rows(spark_df, expected_rows, digits: int = 4, expected_cols=None, rel: float = 1e-9):
+    """Multiset equality; floats equal after rounding, or else within a relative tolerance.
+
+    NaN equals NaN and None equals None.
+    """
     got_cols = spark_df.columns
     if expected_cols is not None:
         assert list(got_cols) == list(expected_cols), (got_cols, expected_cols)
@@ -68,6 +99,8 @@ def assert_same_rows(spark_df, expected_rows, digits: int = 4, expected_cols=Non
     want = normalize_rows(expected_rows, digits)
     missing = want - got
     extra = got - want
+    if missing or extra:
+        missing, extra = _pair_within_tolerance(missing, extra, rel, 10.0**-digits)
     assert not missing and not extra, (
         f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}"
