@@ -49,12 +49,12 @@ def _round_money(df: DataFrame, *cols: str) -> DataFrame:
 
 def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw purchase records exactly as stored."""
-    return inputs.purchases(spark, data_dir)
+    return inputs.purchases(spark, data_dir, spread=False)
 
 
 def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw catalog documents exactly as stored."""
-    return inputs.product_docs(spark, data_dir)
+    return inputs.product_docs(spark, data_dir, spread=False)
 
 
 # --- parsing and projection ------------------------------------------------
@@ -348,7 +348,8 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.sample_orders(inputs.purchases(spark, data_dir))
+    """A reproducible 1 % sample of raw records (drawn from the scan itself, so reruns agree)."""
+    return approx.sample_orders(inputs.purchases(spark, data_dir, spread=False))
 
 
 # --- baskets, networks and models ----------------------------------------------------

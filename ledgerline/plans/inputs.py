@@ -9,20 +9,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.tables import scan_order_feed, scan_orders, scan_products, table_path
+from ledgerline.sources.tables import (
+    ensure_parallelism,
+    scan_order_feed,
+    scan_orders,
+    scan_products,
+    table_path,
+)
 
 PURCHASES = "purchases"
 PRODUCT_DOCS = "product_docs"
 ORDER_FEED = "order_feed"
 
 
-def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_orders(spark, table_path(data_dir, PURCHASES))
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
-def product_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_products(spark, table_path(data_dir, PRODUCT_DOCS))
+def purchases(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """Raw purchase records; spread over all cores when the scan alone would not be."""
+    df = scan_orders(spark, table_path(data_dir, PURCHASES))
+    return ensure_parallelism(df, _cores(spark)) if spread else df
 
 
-def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_order_feed(spark, table_path(data_dir, ORDER_FEED))
+def product_docs(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """Raw catalog documents; spread over all cores when the scan alone would not be."""
+    df = scan_products(spark, table_path(data_dir, PRODUCT_DOCS))
+    return ensure_parallelism(df, _cores(spark)) if spread else df
+
+
+def order_feed(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """Order-log messages as a bounded table."""
+    df = scan_order_feed(spark, table_path(data_dir, ORDER_FEED))
+    return ensure_parallelism(df, _cores(spark)) if spread else df

@@ -1,6 +1,7 @@
 """Sources: declared-schema readers for purchases, catalog documents and the order log."""
 
 from ledgerline.sources.tables import (
+    ensure_parallelism,
     read_raw,
     scan_order_feed,
     scan_orders,
@@ -10,6 +11,7 @@ from ledgerline.sources.tables import (
 )
 
 __all__ = [
+    "ensure_parallelism",
     "read_raw",
     "scan_order_feed",
     "scan_orders",
