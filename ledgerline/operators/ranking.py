@@ -83,21 +83,37 @@ def top_products_per_category(purchases: DataFrame, product_docs: DataFrame, k:
     return ranked.select("Category", "rank", "product_id", "units")
 
 
-def count_below(df: DataFrame, value_col: str, out_col: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+def quantile_cuts(df: DataFrame, cols: list[str], buckets: int = RANK_BUCKETS) -> dict[str, list]:
+    """Approximate quantile cut points for several columns in one pass.
+
+    Returns at most ``buckets - 1`` sorted distinct cuts per column, a
+    bounded summary whatever the table size.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.agg(*[F.percentile_approx(c, probs, QUANTILE_ACCURACY).alias(c) for c in cols]).first()
+    return {c: sorted(set(row[c] or [])) for c in cols}
+
+
+def count_below(
+    df: DataFrame,
+    value_col: str,
+    out_col: str,
+    buckets: int = RANK_BUCKETS,
+    cuts: list | None = None,
+) -> DataFrame:
     """Add ``out_col``, the number of rows of ``df`` with a strictly smaller value,
     and ``_n_rows``, the number of rows.  Values must be non-null and not NaN.
 
     Works on distinct values with their multiplicity, so a value shared by a
-    third of the rows is one row here.  Distinct values are cut into buckets
-    at approximate quantiles (a bounded list of ``buckets - 1`` numbers);
-    prefix sums over the bucket totals give each bucket's offset, and a
-    window inside each bucket gives the rest.  Equal values always share a
-    bucket, so ties are exact.
+    third of the rows is one row here.  Values are cut into buckets at
+    approximate quantiles (``cuts``, at most ``buckets - 1`` numbers, computed
+    here when not given); prefix sums over the bucket totals give each
+    bucket's offset, and a window inside each bucket gives the rest.  Equal
+    values always share a bucket, so ties are exact.
     """
     values = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_m"))
-    probs = [i / buckets for i in range(1, buckets)]
-    cut_row = values.agg(F.percentile_approx(value_col, probs, QUANTILE_ACCURACY).alias("_b")).first()
-    cuts = sorted(set(cut_row["_b"] or []))
+    if cuts is None:
+        cuts = quantile_cuts(values, [value_col], buckets)[value_col]
     if cuts:
         cut_array = F.array(*[F.lit(c) for c in cuts])
         bucket = F.size(F.filter(cut_array, lambda c: c < F.col(value_col)))
@@ -106,6 +122,7 @@ def count_below(df: DataFrame, value_col: str, out_col: str, buckets: int = RANK
     values = values.withColumn("_bucket", bucket)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # at most ``buckets`` rows: safe to order in one task and to broadcast
     offsets = (
         values.groupBy("_bucket")
         .agg(F.sum("_m").alias("_bm"))
@@ -164,13 +181,14 @@ def rfm_scores(
             F.round("Total_price_with_gst", MONEY_SCALE).alias("monetary"),
         )
     )
-    # the scored set is read four times (three rank passes and the result),
-    # so it is written once to the shared checkpoint folder
+    # the scored set is read five times (cut points, three rank passes, the
+    # result), so it is written once to the shared checkpoint folder
     checkpoint_root(clients.sparkSession)
     clients = clients.withColumn("_neg_recency", -F.col("recency_days")).checkpoint()
-    scored = count_below(clients, "_neg_recency", "_w_r").drop("_n_rows")
-    scored = count_below(scored, "frequency", "_w_f").drop("_n_rows")
-    scored = count_below(scored, "monetary", "_w_m")
+    cuts = quantile_cuts(clients, ["_neg_recency", "frequency", "monetary"])
+    scored = count_below(clients, "_neg_recency", "_w_r", cuts=cuts["_neg_recency"]).drop("_n_rows")
+    scored = count_below(scored, "frequency", "_w_f", cuts=cuts["frequency"]).drop("_n_rows")
+    scored = count_below(scored, "monetary", "_w_m", cuts=cuts["monetary"])
     return scored.select(
         "client_name",
         F.col("recency_days").cast("int").alias("recency_days"),
