@@ -47,10 +47,12 @@ def parse_product(docs: DataFrame, text_col: str = "products", out_col: str = "P
 def product_catalog(docs: DataFrame, text_col: str = "products", options=None) -> DataFrame:
     """Six typed catalog columns per stored document, repeats kept.
 
-    A document that does not parse gives a row of six nulls.
+    A document that does not parse gives a row of six nulls.  The parse sits
+    inside a generator so the optimizer cannot copy it into the null-Id
+    filters that joins infer: each document is parsed exactly once.
     """
     parsed = parse_product_doc(F.col(text_col), options)
-    return docs.select(*[parsed.getField(c).alias(c) for c in schemas.CATALOG_COLUMNS])
+    return docs.select(F.inline(F.array(parsed)))
 
 
 def lines_from_parsed(exploded: DataFrame, header=tuple(schemas.LINE_HEADER), item_col: str = "items_exp") -> DataFrame:
