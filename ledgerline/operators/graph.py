@@ -7,8 +7,9 @@ every node takes the smallest seller name it can reach, two hops per round
 (seller <- clients, client <- sellers).  Each round is two joins and two
 aggregations with map-side partial minima, so a seller linked to a third of
 all clients is pre-reduced in every task.  Rounds continue until no label
-changes; each round's labels are checkpointed to the shared checkpoint folder
-so lineage stays one round long and a lost executor recomputes one round.
+changes; each round's labels are written as a table in the shared checkpoint
+folder, so lineage stays one round long and a lost executor recomputes one
+round.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_root
+from ledgerline.session import materialize
 
 
 def trading_edges(purchases: DataFrame) -> DataFrame:
@@ -41,11 +42,10 @@ def client_seller_components(purchases: DataFrame) -> DataFrame:
     Returns ``client_name, component, n_clients, n_sellers``; clients whose
     records all lack a seller have no network and are left out.
     """
-    checkpoint_root(purchases.sparkSession)
-    edges = trading_edges(purchases).checkpoint()
-    labels = edges.groupBy("client_name").agg(F.min("seller_name").alias("label")).checkpoint()
+    edges = materialize(trading_edges(purchases), "trading-edges")
+    labels = materialize(edges.groupBy("client_name").agg(F.min("seller_name").alias("label")), "labels")
     while True:
-        updated = _client_labels(edges, _seller_labels(edges, labels)).checkpoint()
+        updated = materialize(_client_labels(edges, _seller_labels(edges, labels)), "labels")
         changed = (
             updated.join(labels.withColumnRenamed("label", "_old"), "client_name")
             .where(F.col("label") != F.col("_old"))

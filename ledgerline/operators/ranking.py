@@ -20,7 +20,7 @@ from ledgerline.functions.dates import strict_day
 from ledgerline.functions.money import MONEY_SCALE
 from ledgerline.operators.billing import client_receipts, enrich_lines
 from ledgerline.operators.normalize import order_lines, product_catalog
-from ledgerline.session import checkpoint_root
+from ledgerline.session import materialize
 
 RANK_BUCKETS = 64
 QUANTILE_ACCURACY = 10_000
@@ -182,9 +182,8 @@ def rfm_scores(
         )
     )
     # the scored set is read five times (cut points, three rank passes, the
-    # result), so it is written once to the shared checkpoint folder
-    checkpoint_root(clients.sparkSession)
-    clients = clients.withColumn("_neg_recency", -F.col("recency_days")).checkpoint()
+    # result), so it is written once as a table in the shared checkpoint folder
+    clients = materialize(clients.withColumn("_neg_recency", -F.col("recency_days")), "rfm-clients")
     cuts = quantile_cuts(clients, ["_neg_recency", "frequency", "monetary"])
     scored = count_below(clients, "_neg_recency", "_w_r", cuts=cuts["_neg_recency"]).drop("_n_rows")
     scored = count_below(scored, "frequency", "_w_f", cuts=cuts["frequency"]).drop("_n_rows")

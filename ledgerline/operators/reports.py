@@ -189,6 +189,33 @@ def client_totals_normalized(purchases: DataFrame, product_docs: DataFrame, rate
     )
 
 
+def refund_totals(purchases: DataFrame, product_docs: DataFrame, rate: float = DEFAULT_GST_RATE) -> DataFrame:
+    """Per client, catalog-matched refund lines (negative quantities) and the taxed amount they subtract."""
+    paired = _paired(purchases, product_docs, ["client_name"]).where(F.col("quantity") < 0)
+    return paired.groupBy("client_name").agg(
+        weighted_count().alias("n_refund_lines"),
+        weighted_total(rate).alias("refund_with_gst"),
+    )
+
+
+def client_name_variants(purchases: DataFrame, product_docs: DataFrame, rate: float = DEFAULT_GST_RATE) -> DataFrame:
+    """Raw client names that share a matching key with another spelling, each with its own total.
+
+    Lists the spellings to merge when cleaning client identities; the key is
+    the one :func:`client_totals_normalized` groups by.
+    """
+    paired = _paired(purchases, product_docs, ["client_name"])
+    exact = (
+        paired.where(F.col("client_name").isNotNull())
+        .groupBy("client_name")
+        .agg(weighted_total(rate).alias("Total_price_with_gst"))
+        .withColumn("name_key", name_key(F.col("client_name")))
+        .where(F.col("name_key").isNotNull())
+    )
+    shared = exact.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_variants")).where(F.col("n_variants") >= 2)
+    return exact.join(shared, "name_key").select("name_key", "client_name", "n_variants", "Total_price_with_gst")
+
+
 def repeat_purchase_gaps(purchases: DataFrame) -> DataFrame:
     """Days between each client's distinct valid purchase days: count, mean and largest gap."""
     days = (
@@ -250,6 +277,8 @@ __all__ = [
     "monthly_client_totals",
     "product_price_stats",
     "product_sales",
+    "refund_totals",
+    "client_name_variants",
     "repeat_purchase_gaps",
     "seller_month_rollup",
     "seller_totals",

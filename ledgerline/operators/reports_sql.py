@@ -183,3 +183,9 @@ WITH {ITEM_LINES_CTES.strip()}
 SELECT product_id, count(*) AS approx_lines FROM item_lines WHERE product_id IS NOT NULL
 GROUP BY product_id ORDER BY approx_lines DESC, product_id LIMIT 20
 """
+
+REFUNDS_PER_CLIENT_SQL = f"""
+WITH {ENRICHED_CTES.strip()}
+SELECT client_name, count(*) AS n_refund_lines, round(sum({_AMOUNT}), 4) AS refund_with_gst
+FROM enriched WHERE quantity < 0 GROUP BY client_name
+"""

@@ -239,6 +239,11 @@ def item_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.item_key_profile(inputs.purchases(spark, data_dir))
 
 
+def missing_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered product ids absent from the catalog, with what they leave unbilled."""
+    return _round_money(quality.missing_catalog_products(*_inputs(spark, data_dir)), "value_with_gst")
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of the billing job."""
     return quality.load_reconciliation(*_inputs(spark, data_dir))
@@ -304,6 +309,14 @@ def client_totals_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return _round_money(reports.client_totals_normalized(*_inputs(spark, data_dir)), "Total_price_with_gst")
 
 
+def refund_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.refund_totals(*_inputs(spark, data_dir)), "refund_with_gst")
+
+
+def client_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_money(reports.client_name_variants(*_inputs(spark, data_dir)), "Total_price_with_gst")
+
+
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeat_purchase_gaps(inputs.purchases(spark, data_dir))
 

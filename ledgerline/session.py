@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every ledgerline job expects.  Adaptive execution re-plans joins at
 # run time (a small measured side becomes a broadcast), splits skewed join
@@ -71,3 +71,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/ledgerline-runs/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint root and read it back.
+
+    Cuts the lineage like ``DataFrame.checkpoint()``, but computes ``df``
+    only once (a reliable checkpoint recomputes an unpersisted plan to save
+    it) and stores it columnar.  A lost executor then rereads the table
+    instead of recomputing everything before it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

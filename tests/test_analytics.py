@@ -251,3 +251,15 @@ def test_enrich_weight_equals_full_join(spark, odd):
     lines = normalize.order_lines(from_folder.scan_orders(spark, odd), header=("client_name",))
     catalog = normalize.product_catalog(from_folder.scan_products(spark, odd))
     assert billing.pair_lines(lines, catalog).agg(F.sum("n_docs")).first()[0] == billing.enrich_lines(lines, catalog).count()
+
+
+def test_name_variants_match_python(spark, odd):
+    names = [r.client_name for r in from_folder.client_receipts(spark, odd).collect() if r.client_name is not None]
+    groups = defaultdict(set)
+    for name in names:
+        key = name_key_text(name)
+        if key is not None:
+            groups[key].add(name)
+    want = {(k, n) for k, members in groups.items() if len(members) >= 2 for n in members}
+    got = {(r.name_key, r.client_name) for r in from_folder.client_name_variants(spark, odd).collect()}
+    assert got == want

@@ -57,6 +57,8 @@ CASES = {
     "top_products_per_category": reports_sql.TOP_PRODUCTS_PER_CATEGORY_SQL,
     "client_running_totals": reports_sql.CLIENT_RUNNING_TOTALS_SQL,
     "client_order_stats": reports_sql.CLIENT_ORDER_STATS_SQL,
+    "missing_catalog_products": quality_sql.UNBILLED_PRODUCTS_SQL,
+    "refund_totals": reports_sql.REFUNDS_PER_CLIENT_SQL,
 }
 
 
