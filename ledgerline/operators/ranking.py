@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +23,10 @@ from ledgerline.operators.billing import client_receipts, enrich_lines
 from ledgerline.operators.normalize import order_lines, product_catalog
 from ledgerline.session import materialize
 
-RANK_BUCKETS = 64
-QUANTILE_ACCURACY = 10_000
+# Rank buckets follow the shuffle width so each bucket's window stays about
+# one shuffle partition's worth of distinct values, within these limits.
+MIN_BUCKETS = 64
+MAX_BUCKETS = 16_384
 
 
 def top_clients(receipts: DataFrame, k: int = 100) -> DataFrame:
@@ -43,13 +46,19 @@ def top_clients(receipts: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def default_buckets(df: DataFrame) -> int:
+    """Bucket count for two-level rankings: the shuffle width, within fixed limits."""
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, width))
+
+
 def top_per_group(
     df: DataFrame,
     group_col: str,
     item_col: str,
     score_col: str,
     k: int,
-    buckets: int = RANK_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rank 1..k of items within each group by score descending, ties by item ascending.
 
@@ -58,7 +67,7 @@ def top_per_group(
     ``k x buckets`` rows per group.
     """
     order = [F.col(score_col).desc(), F.col(item_col).asc()]
-    bucket = F.pmod(F.xxhash64(item_col), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(item_col), F.lit(buckets or default_buckets(df)))
     local = Window.partitionBy(group_col, "_bucket").orderBy(*order)
     survivors = (
         df.withColumn("_bucket", bucket)
@@ -83,46 +92,51 @@ def top_products_per_category(purchases: DataFrame, product_docs: DataFrame, k:
     return ranked.select("Category", "rank", "product_id", "units")
 
 
-def quantile_cuts(df: DataFrame, cols: list[str], buckets: int = RANK_BUCKETS) -> dict[str, list]:
+def quantile_cuts(df: DataFrame, cols: list[str], buckets: int) -> dict[str, list[float]]:
     """Approximate quantile cut points for several columns in one pass.
 
     Returns at most ``buckets - 1`` sorted distinct cuts per column, a
     bounded summary whatever the table size.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(*[F.percentile_approx(c, probs, QUANTILE_ACCURACY).alias(c) for c in cols]).first()
-    return {c: sorted(set(row[c] or [])) for c in cols}
+    accuracy = max(10_000, 4 * buckets)
+    row = df.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in cols]).first()
+    return {c: sorted({float(v) for v in (row[c] or [])}) for c in cols}
 
 
 def count_below(
     df: DataFrame,
     value_col: str,
     out_col: str,
-    buckets: int = RANK_BUCKETS,
-    cuts: list | None = None,
+    cuts: list[float] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``, the number of rows of ``df`` with a strictly smaller value,
     and ``_n_rows``, the number of rows.  Values must be non-null and not NaN.
 
     Works on distinct values with their multiplicity, so a value shared by a
     third of the rows is one row here.  Values are cut into buckets at
-    approximate quantiles (``cuts``, at most ``buckets - 1`` numbers, computed
-    here when not given); prefix sums over the bucket totals give each
-    bucket's offset, and a window inside each bucket gives the rest.  Equal
-    values always share a bucket, so ties are exact.
+    approximate quantiles (``cuts``, computed here when not given); prefix
+    sums over the bucket totals give each bucket's offset, and a window
+    inside each bucket gives the rest.  Equal values always share a bucket,
+    so ties are exact.
     """
+    buckets = buckets or default_buckets(df)
     values = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_m"))
     if cuts is None:
         cuts = quantile_cuts(values, [value_col], buckets)[value_col]
-    if cuts:
-        cut_array = F.array(*[F.lit(c) for c in cuts])
-        bucket = F.size(F.filter(cut_array, lambda c: c < F.col(value_col)))
-    else:
-        bucket = F.lit(0)
-    values = values.withColumn("_bucket", bucket)
+    values = values.withColumn("_v", F.col(value_col).cast("double"))
+    splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
+    # a value equal to a cut goes to the bucket above it; equal values stay together
+    values = (
+        Bucketizer(splits=splits, inputCol="_v", outputCol="_b")
+        .transform(values)
+        .withColumn("_bucket", F.col("_b").cast("int"))
+        .drop("_v", "_b")
+    )
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # at most ``buckets`` rows: safe to order in one task and to broadcast
+    # one row per bucket: safe to order in one task and to broadcast
     offsets = (
         values.groupBy("_bucket")
         .agg(F.sum("_m").alias("_bm"))
@@ -184,10 +198,11 @@ def rfm_scores(
     # the scored set is read five times (cut points, three rank passes, the
     # result), so it is written once as a table in the shared checkpoint folder
     clients = materialize(clients.withColumn("_neg_recency", -F.col("recency_days")), "rfm-clients")
-    cuts = quantile_cuts(clients, ["_neg_recency", "frequency", "monetary"])
-    scored = count_below(clients, "_neg_recency", "_w_r", cuts=cuts["_neg_recency"]).drop("_n_rows")
-    scored = count_below(scored, "frequency", "_w_f", cuts=cuts["frequency"]).drop("_n_rows")
-    scored = count_below(scored, "monetary", "_w_m", cuts=cuts["monetary"])
+    buckets = default_buckets(clients)
+    cuts = quantile_cuts(clients, ["_neg_recency", "frequency", "monetary"], buckets)
+    scored = count_below(clients, "_neg_recency", "_w_r", cuts["_neg_recency"], buckets).drop("_n_rows")
+    scored = count_below(scored, "frequency", "_w_f", cuts["frequency"], buckets).drop("_n_rows")
+    scored = count_below(scored, "monetary", "_w_m", cuts["monetary"], buckets)
     return scored.select(
         "client_name",
         F.col("recency_days").cast("int").alias("recency_days"),

@@ -50,8 +50,6 @@ def receipts_job(
     """
     purchases = scan_orders(spark, purchases_path, input_format)
     docs = scan_products(spark, product_docs_path, input_format)
-    # the aggregate's output is already hash partitioned by client, so each
-    # client's folder is written by exactly one task
     receipts = client_receipts(purchases, docs, rate)
     write_files(receipts, output_path, fmt, mode, partition_by=partition_column or None)
     back = read_files(spark, output_path, schemas.RECEIPTS, fmt)
@@ -161,12 +159,12 @@ def load_lines_by_day(purchases: DataFrame, table_path: str) -> None:
     """Write typed order lines as Parquet, one folder per purchase_date text.
 
     Dynamic partition overwrite replaces exactly the days present in this
-    load and leaves every other day's folder as it was.  Lines are clustered
-    by day before writing so each day's folder gets few files.
+    load and leaves every other day's folder as it was.  The writer
+    rebalances lines by day, so each day's folder gets few files.
     """
     lines = order_lines(purchases).select(*[f.name for f in LINES_BY_DAY_SCHEMA.fields])
     write_files(
-        lines.repartition("purchase_date"),
+        lines,
         table_path,
         "parquet",
         "overwrite",
