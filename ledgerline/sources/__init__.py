@@ -3,6 +3,7 @@
 from ledgerline.sources.tables import (
     ensure_parallelism,
     read_raw,
+    scan_jdbc,
     scan_order_feed,
     scan_orders,
     scan_products,
@@ -13,6 +14,7 @@ from ledgerline.sources.tables import (
 __all__ = [
     "ensure_parallelism",
     "read_raw",
+    "scan_jdbc",
     "scan_order_feed",
     "scan_orders",
     "scan_products",

@@ -56,6 +56,37 @@ def scan_order_feed(spark: SparkSession, path: str, fmt: str = "parquet", option
     return read_raw(spark, path, schemas.ORDER_FEED, fmt, options)
 
 
+def scan_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    schema: StructType,
+    properties: dict[str, str] | None = None,
+    num_partitions: int | None = None,
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Read a database table over JDBC into the declared columns and types.
+
+    JDBC sources take their schema from the database, so the declared one is
+    enforced after loading: columns are selected by name and cast.  For
+    large tables pass ``partition_column`` (numeric) with ``bounds`` and
+    ``num_partitions`` so the read is split into parallel range queries.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column and bounds and num_partitions:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(bounds[0]))
+            .option("upperBound", str(bounds[1]))
+            .option("numPartitions", str(num_partitions))
+        )
+    loaded = reader.load()
+    return loaded.select(*[loaded[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table (Hive metastore or session catalog) by name."""
     return spark.table(name)

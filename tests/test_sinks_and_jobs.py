@@ -163,3 +163,33 @@ def test_incremental_runs_survive_a_stop(spark, tmp_path, tiny):
     assert jobs.incremental_run(spark, purchases, docs, root, bounds[1]) is False
     jobs.incremental_run(spark, purchases, docs, root, bounds[2])
     assert_same_rows(ReceiptsTable(spark, root).read(), billing.client_receipts(purchases, docs).collect())
+
+
+def test_text_format_holds_one_string_column(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        write_files(_tricky(spark), str(tmp_path / "bad"), "text")
+    names = _tricky(spark).select("client_name").where(F.col("client_name").isNotNull())
+    write_files(names, str(tmp_path / "names"), "text")
+    back = spark.read.text(str(tmp_path / "names"))
+    assert back.count() == names.count() + 1  # the name holding a line break becomes two lines
+
+
+def test_command_line_runs_the_job(spark, tmp_path, tiny):
+    from ledgerline import cli
+
+    out = str(tmp_path / "cli")
+    code = cli.main(
+        [
+            "--purchases", f"{tiny}/purchases.parquet",
+            "--products", f"{tiny}/product_docs.parquet",
+            "--output", out,
+            "--partition-column", "",
+            "--format", "parquet",
+        ]
+    )
+    assert code == 0
+    back = read_files(spark, out, schemas.RECEIPTS, "parquet")
+    expected = billing.client_receipts(from_folder.scan_orders(spark, tiny), from_folder.scan_products(spark, tiny))
+    assert_same_rows(back, expected.collect())
