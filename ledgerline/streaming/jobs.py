@@ -24,6 +24,7 @@ from ledgerline.functions.json_text import (
 from ledgerline.operators.billing import WEIGHT, catalog_multiplicity, weighted_count, weighted_total
 from ledgerline.operators.dedup import payload_hash
 from ledgerline.operators.normalize import order_lines, product_catalog
+from ledgerline.session import materialize
 from ledgerline.streaming.sinks import keyed_changelog_writer, read_latest, run_until_caught_up
 
 
@@ -44,9 +45,18 @@ def stream_files(
     return reader.load(folder)
 
 
-def _paired_stream(lines: DataFrame, product_docs: DataFrame) -> DataFrame:
+def catalog_weights(product_docs: DataFrame) -> DataFrame:
+    """The static catalog as ``(Id, n_docs)``, parsed once and saved as a table.
+
+    A stream-static join re-evaluates its static side in every micro-batch;
+    reading this small saved table avoids parsing every catalog document
+    again for each batch.
+    """
+    return materialize(catalog_multiplicity(product_catalog(product_docs)), "catalog-weights")
+
+
+def _paired_stream(lines: DataFrame, weights: DataFrame) -> DataFrame:
     """Stream-static join of streaming lines with the catalog's (Id, n_docs)."""
-    weights = catalog_multiplicity(product_catalog(product_docs))
     joined = lines.join(weights, lines["product_id"] == weights["Id"], "inner")
     return joined.drop(weights["Id"])
 
@@ -57,7 +67,7 @@ def _paired_stream(lines: DataFrame, product_docs: DataFrame) -> DataFrame:
 def receipts_updates(purchase_stream: DataFrame, product_docs: DataFrame, rate: float = DEFAULT_GST_RATE) -> DataFrame:
     """Running client totals over a purchase stream (an update-mode aggregation)."""
     lines = order_lines(purchase_stream, header=("client_name",))
-    paired = _paired_stream(lines, product_docs)
+    paired = _paired_stream(lines, catalog_weights(product_docs))
     return paired.groupBy("client_name").agg(weighted_total(rate).alias("Total_price_with_gst"))
 
 
@@ -96,7 +106,9 @@ def daily_revenue_stream(
     No watermark: a day stays open for records arriving however late.
     """
     lines = order_lines(purchase_stream, header=("purchase_date",))
-    paired = _paired_stream(lines, product_docs).withColumn("purchase_day", strict_day(F.col("purchase_date")))
+    paired = _paired_stream(lines, catalog_weights(product_docs)).withColumn(
+        "purchase_day", strict_day(F.col("purchase_date"))
+    )
     updates = (
         paired.where(F.col("purchase_day").isNotNull())
         .groupBy("purchase_day")
@@ -124,7 +136,7 @@ def watermarked_daily_revenue(
     so far (``purchase_day, total_with_gst, n_lines``).
     """
     lines = order_lines(purchase_stream, header=("purchase_date",))
-    paired = _paired_stream(lines, product_docs)
+    paired = _paired_stream(lines, catalog_weights(product_docs))
     day = strict_day(F.col("purchase_date"))
     timed = paired.where(day.isNotNull()).withColumn(
         "event_time", F.timestamp_seconds(F.unix_date(day).cast("long") * F.lit(86400))
@@ -276,13 +288,14 @@ def feed_receipts_stream(
 ) -> DataFrame:
     """Client receipts kept from the order log, each redelivered payload counted once.
 
-    Redeliveries are dropped by payload identity (SHA-256 of the text) in
-    checkpointed state; the landed rows then follow the receipts rules.
+    Redeliveries are dropped by payload identity (the 32-byte SHA-256 digest
+    of the text) kept in checkpointed state; the landed rows then follow the
+    receipts rules.
     """
     landed = (
         land_messages(feed_stream)
         .where(F.col("_problem").isNull())
-        .withColumn("_h", payload_hash(F.col("payload")))
+        .withColumn("_h", F.unhex(payload_hash(F.col("payload"))))
         .dropDuplicates(["_h"])
     )
     updates = receipts_updates(landed, product_docs, rate)
