@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_GST_RATE, schemas
 from ledgerline.functions.money import taxed_amount
+from ledgerline.operators.dedup import dedup_purchases
 from ledgerline.operators.normalize import order_lines, product_catalog
 
 WEIGHT = "n_docs"
@@ -99,9 +100,9 @@ def client_receipts_dedup(purchases: DataFrame, product_docs: DataFrame, rate: f
     One record per purchase id (the first received), and a line counts once
     if any catalog document lists its product.
     """
-    from ledgerline.operators.dedup import dedup_purchases
-
-    lines = order_lines(dedup_purchases(purchases), header=("client_name",))
+    # only the columns billing reads cross the de-duplication shuffle
+    narrow = purchases.select("purchase_id", "received_at", "client_name", "order_item_list")
+    lines = order_lines(dedup_purchases(narrow), header=("client_name",))
     counted = matched_lines(lines, product_catalog(product_docs))
     return counted.groupBy("client_name").agg(weighted_total(rate, None).alias("Total_price_with_gst"))
 

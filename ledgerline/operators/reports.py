@@ -240,7 +240,8 @@ def basket_size_histogram(purchases: DataFrame) -> DataFrame:
     """How many distinct orders have each number of lines (0 for empty or unreadable)."""
     items = parse_item_list(F.col("order_item_list"))
     size = F.when(items.isNull(), F.lit(0)).otherwise(F.size(items)).cast("int")
-    orders = dedup_purchases(purchases).select(size.alias("n_lines"))
+    narrow = purchases.select("purchase_id", "received_at", "order_item_list")
+    orders = dedup_purchases(narrow).select(size.alias("n_lines"))
     return orders.groupBy("n_lines").agg(F.count(F.lit(1)).alias("n_orders"))
 
 

@@ -208,3 +208,20 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = from_folder.client_receipts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<client_name:string,order_item_list:string>" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_catalog_parsed_once(spark, sf001):
+    for name in ("client_receipts", "enrich_lines", "daily_totals"):
+        plan = _plan(getattr(from_folder, name)(spark, sf001))
+        assert plan.count("from_json(StructField(Id") == 1, name
+
+
+def test_reports_stay_in_the_jvm(spark, sf001):
+    for name in ("seller_totals", "daily_totals", "category_totals", "client_running_totals", "top_clients"):
+        plan = _plan(getattr(from_folder, name)(spark, sf001))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_dedup_shuffles_only_needed_columns(spark, sf001):
+    plan = _plan(from_folder.client_receipts_dedup(spark, sf001))
+    assert "seller_name" not in plan and "purchase_date" not in plan

@@ -193,3 +193,14 @@ def test_command_line_runs_the_job(spark, tmp_path, tiny):
     back = read_files(spark, out, schemas.RECEIPTS, "parquet")
     expected = billing.client_receipts(from_folder.scan_orders(spark, tiny), from_folder.scan_products(spark, tiny))
     assert_same_rows(back, expected.collect())
+
+
+def test_insert_into_appends_to_a_table(spark):
+    from ledgerline.sinks import insert_into, save_table
+
+    receipts = _tricky(spark)
+    save_table(receipts, "test_insert_table", "overwrite")
+    insert_into(receipts, "test_insert_table")
+    assert spark.table("test_insert_table").count() == 2 * len(TRICKY)
+    insert_into(receipts, "test_insert_table", overwrite=True)
+    assert_same_rows(spark.table("test_insert_table"), TRICKY)
