@@ -76,6 +76,7 @@ def test_demo_stages(spark):
 
 
 def test_unknown_product_dropped(spark):
+    # made-up lines: one known product, one unknown
     lines = spark.createDataFrame(
         [("A", 44, 550, 6), ("A", 999, 10, 1)], "client_name string, product_id bigint, unit_price bigint, quantity bigint"
     )
@@ -85,6 +86,7 @@ def test_unknown_product_dropped(spark):
 
 
 def test_totals_at_caller_rate(spark):
+    # made-up enriched lines with integer prices
     enriched = spark.createDataFrame(
         [("A", 550, 6), ("A", 1200, 1), ("B", 620, 2)], "client_name string, unit_price bigint, quantity bigint"
     )
@@ -225,3 +227,11 @@ def test_reports_stay_in_the_jvm(spark, sf001):
 def test_dedup_shuffles_only_needed_columns(spark, sf001):
     plan = _plan(from_folder.client_receipts_dedup(spark, sf001))
     assert "seller_name" not in plan and "purchase_date" not in plan
+
+
+def test_hot_client_is_presummed_before_the_shuffle(spark, sf001):
+    plan = from_folder.client_receipts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    partial = plan.index("partial_sum")
+    shuffle = plan.rindex("Exchange hashpartitioning(client_name")
+    # the plan prints the final aggregate first: the shuffle by client sits above the partial sum
+    assert shuffle < partial

@@ -120,6 +120,7 @@ def test_bad_date_reasons(spark):
 def test_late_purchases_use_utc_day(spark):
     import datetime as dt
 
+    # made-up records landing just before and after the seven-day limit
     rows = [
         (1, "a", "s", "2024-01-01", "[]", dt.datetime(2024, 1, 9, 0, 30)),
         (2, "a", "s", "2024-01-01", "[]", dt.datetime(2024, 1, 8, 23, 59)),
@@ -130,6 +131,7 @@ def test_late_purchases_use_utc_day(spark):
 
 
 def test_item_key_profile_counts_objects_once(spark):
+    # made-up item lists with a repeated key, a re-cased key and non-objects
     df = _purchases(spark, ['[{"a":1,"a":2,"Product_Id":3}, null, {"a":1}]', '{"a":1}', "[1]", None])
     got = {r.item_key: (r.n_items, r.known) for r in quality.item_key_profile(df).collect()}
     assert got == {"a": (3, False), "Product_Id": (1, False)}

@@ -49,6 +49,7 @@ def test_raw_purchases_round_trip_every_format(spark, tmp_path, odd):
 
 
 def test_partition_folders_keep_values(spark, tmp_path):
+    # made-up client names: spaces, digits, empty and null
     df = spark.createDataFrame([("Client A", 1), ("Client A", 2), ("Client B", 3), ("007", 4), ("", 5), (None, 6)], "client_name string, total long")
     path = str(tmp_path / "out")
     back = jobs.write_and_read(df, path, "json", "client_name")
@@ -61,6 +62,7 @@ def test_partition_folders_keep_values(spark, tmp_path):
 
 
 def test_overwrite_replaces_everything(spark, tmp_path):
+    # made-up rows: the second write holds a different client
     path = str(tmp_path / "out")
     write_files(spark.createDataFrame([("A", 1)], "client_name string, total long"), path, "json", partition_by="client_name")
     write_files(spark.createDataFrame([("B", 2)], "client_name string, total long"), path, "json", partition_by="client_name")
