@@ -23,10 +23,14 @@ def taxed_amount(
     quantity: Column | str = "quantity",
     rate: float = DEFAULT_GST_RATE,
 ) -> Column:
-    """unit_price x quantity x rate for one line, as an unrounded double."""
+    """unit_price x quantity x rate for one line, as an unrounded double.
+
+    The price is taken as a double first, so integer prices from a caller's
+    own tables cannot overflow 64-bit arithmetic (an error under ANSI mode).
+    """
     price = F.col(unit_price) if isinstance(unit_price, str) else unit_price
     qty = F.col(quantity) if isinstance(quantity, str) else quantity
-    return (price * qty) * F.lit(float(rate))
+    return (price.cast("double") * qty) * F.lit(float(rate))
 
 
 def money(value: Column | str, scale: int = MONEY_SCALE) -> Column:

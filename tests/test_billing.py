@@ -235,3 +235,10 @@ def test_hot_client_is_presummed_before_the_shuffle(spark, sf001):
     shuffle = plan.rindex("Exchange hashpartitioning(client_name")
     # the plan prints the final aggregate first: the shuffle by client sits above the partial sum
     assert shuffle < partial
+
+
+def test_integer_prices_do_not_overflow(spark):
+    # made-up line whose integer price times quantity exceeds 64 bits
+    enriched = spark.createDataFrame([("A", 9_000_000_000_000_000_000, 4)], "client_name string, unit_price bigint, quantity bigint")
+    total = billing.client_totals(enriched, 1.0).first()[1]
+    assert total == pytest.approx(3.6e19)
