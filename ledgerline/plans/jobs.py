@@ -50,18 +50,22 @@ def receipts_job(
     """
     purchases = scan_orders(spark, purchases_path, input_format)
     docs = scan_products(spark, product_docs_path, input_format)
+    # one row per client: hash them over every core so the many small
+    # folders are created in parallel
     receipts = client_receipts(purchases, docs, rate)
-    write_files(receipts, output_path, fmt, mode, partition_by=partition_column or None)
+    write_files(receipts, output_path, fmt, mode, partition_by=partition_column or None, cluster="hash")
     back = read_files(spark, output_path, schemas.RECEIPTS, fmt)
     return back.select(*[f.name for f in schemas.RECEIPTS.fields])
 
 
-def write_and_read(df: DataFrame, path: str, fmt: str = "json", partition_by: str | None = None) -> DataFrame:
+def write_and_read(
+    df: DataFrame, path: str, fmt: str = "json", partition_by: str | None = None, cluster: str = "rebalance"
+) -> DataFrame:
     """Write ``df`` (overwrite) and return the folder read back with ``df``'s schema.
 
     Partition columns move to the end, as Spark restores them from folder names.
     """
-    write_files(df, path, fmt, "overwrite", partition_by=partition_by)
+    write_files(df, path, fmt, "overwrite", partition_by=partition_by, cluster=cluster)
     fields = [f for f in df.schema.fields if f.name != partition_by]
     if partition_by:
         fields.append(T.StructField(partition_by, df.schema[partition_by].dataType, True))
@@ -170,6 +174,7 @@ def load_lines_by_day(purchases: DataFrame, table_path: str) -> None:
         "overwrite",
         partition_by="purchase_date",
         options={"partitionOverwriteMode": "dynamic"},
+        cluster="rebalance",
     )
 
 
