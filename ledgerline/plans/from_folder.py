@@ -13,7 +13,6 @@ the order in which a distributed sum adds its partial results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 import datetime as dt
 
