@@ -24,6 +24,7 @@ from ledgerline.functions.json_text import (
 from ledgerline.operators.billing import WEIGHT, catalog_multiplicity, weighted_count, weighted_total
 from ledgerline.operators.dedup import payload_hash
 from ledgerline.operators.normalize import order_lines, product_catalog
+from ledgerline.operators.quality import utc_date
 from ledgerline.session import materialize
 from ledgerline.streaming.sinks import keyed_changelog_writer, read_latest, run_until_caught_up
 
@@ -146,7 +147,7 @@ def watermarked_daily_revenue(
         .groupBy(F.window("event_time", "1 day"))
         .agg(weighted_total(rate).alias("total_with_gst"), weighted_count().alias("n_lines"))
         .select(
-            F.to_date(F.col("window.start")).alias("purchase_day"),
+            utc_date(F.col("window.start")).alias("purchase_day"),
             "total_with_gst",
             "n_lines",
         )

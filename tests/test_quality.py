@@ -165,3 +165,16 @@ def test_dedup_is_idempotent(spark, odd):
     assert once.count() == raw.select("purchase_id").distinct().count()
     twice = dedup_purchases(once)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def test_dates_do_not_depend_on_session_time_zone(spark, tiny):
+    from ledgerline.operators import quality_sql
+    from ledgerline.streaming import jobs_sql
+    from support import assert_matches_sql
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_matches_sql(from_folder.late_purchases(spark, tiny), quality_sql.LATE_RECORDS_SQL, tiny)
+        assert_matches_sql(from_folder.arrival_rate_stream(spark, tiny), jobs_sql.HOURLY_ARRIVALS_SQL, tiny)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
