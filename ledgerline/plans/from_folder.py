@@ -265,66 +265,82 @@ def feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxed sales and line count per seller over catalog-matched lines."""
     return _round_money(reports.seller_totals(*_inputs(spark, data_dir)), "total_with_gst")
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxed sales, line count and distinct buyers per valid purchase day."""
     return _round_money(reports.daily_totals(*_inputs(spark, data_dir)), "total_with_gst")
 
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxed sales, units and line count per catalog category."""
     return _round_money(reports.category_totals(*_inputs(spark, data_dir)), "total_with_gst")
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and taxed revenue per product, each matched line counted once."""
     return _round_money(reports.product_sales(*_inputs(spark, data_dir)), "revenue_with_gst")
 
 
 def client_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxed spend and line count per (client, seller) pair."""
     return _round_money(reports.client_seller_totals(*_inputs(spark, data_dir)), "total_with_gst")
 
 
 def monthly_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxed spend per client per calendar month of purchase."""
     return _round_money(reports.monthly_client_totals(*_inputs(spark, data_dir)), "total_with_gst")
 
 
 def client_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's taxed spend per purchase day and cumulated to that day."""
     return _round_money(reports.client_running_totals(*_inputs(spark, data_dir)), "day_total", "running_total")
 
 
 def client_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: records, distinct orders, lines, first and last valid purchase day."""
     return reports.client_order_stats(inputs.purchases(spark, data_dir))
 
 
 def brand_color_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxed sales and units per catalog brand and color, with brand subtotals."""
     return _round_money(reports.brand_color_totals(*_inputs(spark, data_dir)), "total_with_gst")
 
 
 def seller_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxed sales per seller and month, seller subtotals and a grand total."""
     return _round_money(reports.seller_month_rollup(*_inputs(spark, data_dir)), "total_with_gst")
 
 
 def client_totals_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client totals keyed by a name matched regardless of case, spacing and Unicode form."""
     return _round_money(reports.client_totals_normalized(*_inputs(spark, data_dir)), "Total_price_with_gst")
 
 
 def refund_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client, refund lines and the taxed amount they subtract."""
     return _round_money(reports.refund_totals(*_inputs(spark, data_dir)), "refund_with_gst")
 
 
 def client_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw client names sharing a matching key with another spelling, each with its total."""
     return _round_money(reports.client_name_variants(*_inputs(spark, data_dir)), "Total_price_with_gst")
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between each client's distinct purchase days: count, mean and largest gap."""
     return reports.repeat_purchase_gaps(inputs.purchases(spark, data_dir))
 
 
 def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct orders per basket size, empty and unreadable orders as size 0."""
     return reports.basket_size_histogram(inputs.purchases(spark, data_dir))
 
 
 def product_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the spread of unit prices charged."""
     return reports.product_price_stats(inputs.purchases(spark, data_dir))
 
 
@@ -332,15 +348,18 @@ def product_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred clients with the largest taxed totals."""
     receipts = billing.client_receipts(*_inputs(spark, data_dir))
     return _round_money(ranking.top_clients(receipts), "Total_price_with_gst")
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling products by units in each catalog category."""
     return ranking.top_products_per_category(*_inputs(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores (1-5) of each client against all clients."""
     return ranking.rfm_scores(*_inputs(spark, data_dir))
 
 
@@ -348,14 +367,17 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per seller (HyperLogLog++, about 1 % error)."""
     return approx.approx_distinct_clients(inputs.purchases(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of taxed order value per seller."""
     return _round_money(approx.approx_order_value_quantiles(*_inputs(spark, data_dir)), "p50", "p90", "p99")
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty products on the most order lines, with their line counts."""
     return approx.approx_top_products(inputs.purchases(spark, data_dir))
 
 
@@ -368,26 +390,32 @@ def sample_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought together in at least five orders, with support."""
     return baskets.product_pairs(inputs.purchases(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of up to three products in at least 0.2 % of orders."""
     return baskets.frequent_itemsets(inputs.purchases(spark, data_dir))
 
 
 def client_seller_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading networks of clients and sellers linked by purchases."""
     return graph.client_seller_components(inputs.purchases(spark, data_dir))
 
 
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client segments from k-means on recency, frequency and spend."""
     return _round_money(models.client_segments(*_inputs(spark, data_dir)), "monetary")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recommended catalog products per client from implicit-feedback ALS."""
     return models.product_recommendations(*_inputs(spark, data_dir))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxed daily sales forecast for thirty days after the data ends, per seller and overall."""
     return _round_money(models.revenue_forecast(*_inputs(spark, data_dir)), "forecast_total_with_gst")
 
 
