@@ -501,5 +501,3 @@ def feed_receipts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return _round_money(out, "Total_price_with_gst")
 
-
-RECEIPT_COLUMNS = [f.name for f in schemas.RECEIPTS.fields]

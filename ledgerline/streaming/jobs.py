@@ -167,9 +167,18 @@ ARRIVALS = T.StructType(
 )
 
 
-def arrival_rate_stream(purchase_stream: DataFrame, sink_path: str, checkpoint: str) -> DataFrame:
-    """Records, order lines and quarantined records per UTC hour of arrival."""
+def arrival_rate_stream(
+    purchase_stream: DataFrame, sink_path: str, checkpoint: str, lateness: str | None = None
+) -> DataFrame:
+    """Records, order lines and quarantined records per UTC hour of arrival.
+
+    Without ``lateness`` every hour stays open (state grows by one row per
+    hour); with it, an hour's state is dropped once arrivals run that far
+    past its end, and later records for it are ignored.
+    """
     items = parse_item_list(F.col("order_item_list"))
+    if lateness:
+        purchase_stream = purchase_stream.withWatermark("received_at", lateness)
     per_record = purchase_stream.select(
         "received_at",
         F.when(items.isNotNull(), F.size(items)).otherwise(0).alias("_lines"),

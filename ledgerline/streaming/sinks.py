@@ -57,3 +57,18 @@ def run_until_caught_up(query_builder, checkpoint: str):
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def start_continuous(query_builder, checkpoint: str, every: str = "1 minute"):
+    """Start a stream that keeps running, one micro-batch per ``every``.
+
+    For a long-lived receipts stream::
+
+        updates = receipts_updates(stream_files(spark, folder, PURCHASES), product_docs)
+        writer = updates.writeStream.outputMode("update").foreachBatch(keyed_changelog_writer(sink))
+        query = start_continuous(writer, checkpoint)
+
+    Stop it with ``query.stop()`` and start again from the same checkpoint to
+    resume; :func:`read_latest` gives the current receipts at any time.
+    """
+    return query_builder.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
