@@ -200,7 +200,7 @@ def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose item list yields no lines, set aside in their own table with a reason."""
     path = scratch_path(spark, "purchase-quarantine")
     jobs.quarantine_purchases(inputs.purchases(spark, data_dir), path)
-    return read_files(spark, path, quality.purchase_quarantine(inputs.purchases(spark, data_dir)).schema, "parquet")
+    return read_files(spark, path, schemas.QUARANTINED_PURCHASES, "parquet")
 
 
 def bad_product_docs(spark: SparkSession, data_dir: str) -> DataFrame:

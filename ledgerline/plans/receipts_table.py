@@ -8,6 +8,10 @@ the uncommitted folder from scratch.  Each commit record names the batch it
 applied and the upper ``received_at`` bound it covered, which makes repeated
 merges of a batch a no-op and lets incremental runs resume where the last
 committed run ended.
+
+One job merges into a table at a time (as a scheduler runs one instance of
+a job); concurrent writers would need a table format with optimistic
+concurrency, such as Delta Lake or Iceberg.
 """
 
 from __future__ import annotations

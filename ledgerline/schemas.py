@@ -94,3 +94,13 @@ ENRICHED_LINES = T.StructType(
     ]
     + [T.StructField(c, T.StringType(), True) for c in ATTRIBUTE_COLUMNS]
 )
+
+# Purchase records set aside because their item list yields no lines.
+QUARANTINED_PURCHASES = T.StructType(
+    [
+        T.StructField("purchase_id", T.LongType(), True),
+        T.StructField("received_at", T.TimestampType(), True),
+        T.StructField("order_item_list", T.StringType(), True),
+        T.StructField("reason", T.StringType(), True),
+    ]
+)
