@@ -19,7 +19,7 @@ from ledgerline.plans import from_folder
 
 def test_count_below_matches_brute_force_with_a_hot_value(spark):
     rng = random.Random(5)
-    # a third of the rows share one value, the rest are spread out with ties
+    # made-up values: a third of the rows share one value, the rest are spread out with ties
     values = [7.0] * 400 + [float(rng.randint(0, 300)) for _ in range(800)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double")
     got = {r.id: (r.below, r._n_rows) for r in ranking.count_below(df, "v", "below", buckets=16).collect()}
@@ -29,6 +29,7 @@ def test_count_below_matches_brute_force_with_a_hot_value(spark):
 
 def test_top_per_group_matches_brute_force(spark):
     rng = random.Random(9)
+    # made-up scores with many ties, three groups of two hundred items
     rows = [(g, item, rng.randint(0, 20)) for g in ("a", "b", "c") for item in range(200)]
     df = spark.createDataFrame(rows, "g string, item long, score long")
     got = {(r.g, r.rank): r.item for r in ranking.top_per_group(df, "g", "item", "score", 5, buckets=8).collect()}
