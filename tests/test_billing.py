@@ -242,3 +242,13 @@ def test_integer_prices_do_not_overflow(spark):
     enriched = spark.createDataFrame([("A", 9_000_000_000_000_000_000, 4)], "client_name string, unit_price bigint, quantity bigint")
     total = billing.client_totals(enriched, 1.0).first()[1]
     assert total == pytest.approx(3.6e19)
+
+
+def test_scan_spread_only_when_it_has_few_splits(spark, sf001):
+    from ledgerline.sources import ensure_parallelism
+
+    single = from_folder.scan_orders(spark, sf001)
+    assert single.rdd.getNumPartitions() == 1
+    assert ensure_parallelism(single, 8).rdd.getNumPartitions() == 8
+    wide = single.repartition(16)
+    assert ensure_parallelism(wide, 8) is wide
