@@ -97,3 +97,25 @@ def test_totals_scale_with_rate(spark, rate):
     orders = [("Ana", [{"product_id": 1, "unit_price": 12.5, "quantity": 2}, None]), ("Bo", [])]
     got = _collect(billing.client_receipts(_purchases(spark, orders), _docs(spark, [1, 1]), rate))
     assert got == pytest.approx({"Ana": 50.0 * rate})
+
+
+@SETTINGS
+@given(
+    dates=st.lists(
+        st.tuples(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32)), min_size=1, max_size=40
+    )
+)
+def test_strict_day_matches_python_calendar(spark, dates):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.dates import strict_day
+
+    texts = [f"{y:04d}-{m:02d}-{d:02d}" for y, m, d in dates]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.day for r in df.select("t", strict_day(F.col("t")).alias("day")).collect()}
+    for (y, m, d), text in zip(dates, texts):
+        try:
+            want = dt.date(y, m, d)
+        except ValueError:
+            want = None
+        assert got[text] == want, text
