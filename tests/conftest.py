@@ -22,8 +22,10 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    # tests run without a cluster-provided checkpoint folder, so set a local one
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-ckpt-"))
+    # use the checkpoint folder the session names; only where none is set,
+    # as on a bare test machine, take a fresh local one
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-ckpt-"))
     yield session
     session.stop()
 
