@@ -252,3 +252,11 @@ def test_scan_spread_only_when_it_has_few_splits(spark, sf001):
     assert ensure_parallelism(single, 8).rdd.getNumPartitions() == 8
     wide = single.repartition(16)
     assert ensure_parallelism(wide, 8) is wide
+
+
+def test_failfast_option_stops_on_broken_payload(spark):
+    # made-up order whose item list is cut off
+    orders = _orders(spark, [("c", "s", "2024-01-01", '[{"product_id":1,"unit_price":10,"quantity":1}')])
+    assert normalize.order_lines(orders).count() == 0
+    with pytest.raises(Exception, match="(?i)malformed|FAILFAST"):
+        normalize.order_lines(orders, options={"mode": "FAILFAST"}).collect()
