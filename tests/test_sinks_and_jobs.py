@@ -206,3 +206,15 @@ def test_insert_into_appends_to_a_table(spark):
     assert spark.table("test_insert_table").count() == 2 * len(TRICKY)
     insert_into(receipts, "test_insert_table", overwrite=True)
     assert_same_rows(spark.table("test_insert_table"), TRICKY)
+
+
+def test_write_clustering_plans(spark, tiny):
+    from ledgerline.sinks.files import cluster_for_write
+
+    receipts = billing.client_receipts(from_folder.scan_orders(spark, tiny), from_folder.scan_products(spark, tiny))
+    hashed = cluster_for_write(receipts, ["client_name"], "hash")._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in hashed and "xxhash64(client_name" in hashed
+    lines = from_folder.enrich_lines(spark, tiny)
+    balanced = cluster_for_write(lines, ["seller_name"], "rebalance")._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in balanced
+    assert cluster_for_write(lines, [], "rebalance") is lines
