@@ -7,7 +7,7 @@ operators against an independent implementation of the same rules.
 
 import pytest
 
-from ledgerline.operators import baskets_sql, quality_sql, reports_sql
+from ledgerline.operators import baskets_sql, graph_sql, quality_sql, reports_sql
 from ledgerline.plans import from_folder, jobs_sql
 from ledgerline.streaming import jobs_sql as stream_sql
 from support import assert_matches_sql
@@ -16,6 +16,7 @@ CASES = {
     "approx_top_products": reports_sql.EXACT_TOP_PRODUCTS_SQL,
     "product_pairs": baskets_sql.PRODUCT_PAIR_COUNTS_SQL,
     "frequent_itemsets": baskets_sql.FREQUENT_ITEMSETS_SQL,
+    "client_seller_components": graph_sql.TRADING_NETWORKS_SQL,
     "item_key_profile": quality_sql.ITEM_KEY_COUNTS_SQL,
     "bad_purchase_dates": quality_sql.BAD_PURCHASE_DATES_SQL,
     "late_purchases": quality_sql.LATE_RECORDS_SQL,
