@@ -26,7 +26,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
         "--partition-column", default="client_name", help="one output folder per value; empty for a flat output"
     )
     parser.add_argument("--mode", default="overwrite", help="save mode: overwrite, append, ignore, error")
-    parser.add_argument("--input-format", default="parquet", help="file format of both inputs")
+    parser.add_argument("--input-format", default="parquet", help="file format of both inputs, or table for catalog tables")
     parser.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     return parser.parse_args(argv)

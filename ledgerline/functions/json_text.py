@@ -13,6 +13,8 @@ from ledgerline import schemas
 
 # JSON allows space, tab, line feed and carriage return around a value.
 _EDGE_WHITESPACE = r"^\s+|\s+$"
+# JSON strings take double quotes only; the parser would accept single ones too.
+STRICT_QUOTES = {"allowSingleQuotes": "false"}
 
 
 def strip_whitespace(text: Column) -> Column:
@@ -49,7 +51,7 @@ def parse_item_list(text: Column, options: dict[str, str] | None = None) -> Colu
     one-element array.  Keys match exactly; ids and quantities need JSON
     integers; a quoted price gives null; an unquoted NaN gives NaN.
     """
-    return F.from_json(text, schemas.ITEM_LIST, options or {})
+    return F.from_json(text, schemas.ITEM_LIST, STRICT_QUOTES | (options or {}))
 
 
 def parse_product_doc(text: Column, options: dict[str, str] | None = None) -> Column:
@@ -58,7 +60,7 @@ def parse_product_doc(text: Column, options: dict[str, str] | None = None) -> Co
     Id needs a JSON integer; a text field keeps a JSON string as is and keeps
     the JSON text of a number, boolean, object or array.
     """
-    return F.from_json(text, schemas.PRODUCT, options or {})
+    return F.from_json(text, schemas.PRODUCT, STRICT_QUOTES | (options or {}))
 
 
 def item_list_problem(text: Column, items: Column) -> Column:

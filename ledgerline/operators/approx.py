@@ -84,7 +84,9 @@ def approx_top_products(purchases: DataFrame, k: int = 20) -> DataFrame:
 def sample_orders(purchases: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """A reproducible Bernoulli sample of raw records, rows unchanged.
 
-    Each row is kept independently with probability ``fraction``; the same
-    seed over the same stored files gives the same rows.
+    ``purchases`` must come straight from a file scan.  Each row is kept with
+    probability ``fraction`` by a hash of its file name, its position there and
+    the seed, so the same stored files give the same rows however they are split.
     """
-    return purchases.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return purchases.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30)))

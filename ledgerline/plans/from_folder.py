@@ -444,12 +444,17 @@ def incremental_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams -------------------------------------------------------------------
 
 
+def _pattern(data_dir: str, table: str) -> str:
+    """A pattern for one table; a file stream opens a single file, or a folder of them, only by a pattern."""
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def _purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_files(spark, data_dir, schemas.PURCHASES, name_glob=f"{inputs.PURCHASES}.parquet")
+    return streams.stream_files(spark, _pattern(data_dir, inputs.PURCHASES), schemas.PURCHASES)
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_files(spark, data_dir, schemas.ORDER_FEED, name_glob=f"{inputs.ORDER_FEED}.parquet")
+    return streams.stream_files(spark, _pattern(data_dir, inputs.ORDER_FEED), schemas.ORDER_FEED)
 
 
 def receipts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ from ledgerline.sinks.files import (
     write_files,
     write_with_mode,
 )
-from ledgerline.sources.tables import scan_orders, scan_products
+from ledgerline.sinks.files import READ_OPTIONS
+from ledgerline.sources.tables import scan_orders, scan_products, scan_table
 
 
 def receipts_job(
@@ -39,6 +40,7 @@ def receipts_job(
     partition_column: str | None = "client_name",
     mode: str = "overwrite",
     input_format: str = "parquet",
+    input_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The billing job: raw purchases and catalog documents in, client receipts out.
 
@@ -47,9 +49,17 @@ def receipts_job(
     cheaper for many clients), and returns the output read back with the
     declared receipts schema.  Null and empty names share Spark's default
     partition folder and both read back as null.
+
+    Inputs are files in any format Spark reads.  Text formats are read as this
+    library writes them unless ``input_options`` say otherwise.  With
+    ``input_format="table"`` both paths are names of catalog tables.
     """
-    purchases = scan_orders(spark, purchases_path, input_format)
-    docs = scan_products(spark, product_docs_path, input_format)
+    if input_format == "table":
+        purchases, docs = scan_table(spark, purchases_path), scan_table(spark, product_docs_path)
+    else:
+        options = READ_OPTIONS.get(input_format, {}) | (input_options or {})
+        purchases = scan_orders(spark, purchases_path, input_format, options)
+        docs = scan_products(spark, product_docs_path, input_format, options)
     # one row per client: hash them over every core so the many small
     # folders are created in parallel
     receipts = client_receipts(purchases, docs, rate)

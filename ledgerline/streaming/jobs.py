@@ -133,12 +133,14 @@ def watermarked_daily_revenue(
     Event time is the purchase day (midnight UTC).  The watermark trails the
     latest purchase day seen by ``lateness``; a day's row is written once,
     when the watermark passes its end, and records for a closed day are
-    dropped.  State holds only open days.  Returns the closed days written
+    dropped.  Records dated over a day after they were received are left out:
+    one mistyped year would otherwise close every day at once.  State holds only open days.  Returns the closed days written
     so far (``purchase_day, total_with_gst, n_lines``).
     """
-    lines = order_lines(purchase_stream, header=("purchase_date",))
-    paired = _paired_stream(lines, catalog_weights(product_docs))
     day = strict_day(F.col("purchase_date"))
+    believable = purchase_stream.where(day <= F.date_add(utc_date("received_at"), 1))
+    lines = order_lines(believable, header=("purchase_date",))
+    paired = _paired_stream(lines, catalog_weights(product_docs))
     timed = paired.where(day.isNotNull()).withColumn(
         "event_time", F.timestamp_seconds(F.unix_date(day).cast("long") * F.lit(86400))
     )
