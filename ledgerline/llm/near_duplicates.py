@@ -215,7 +215,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     between = left.join(right, "band").where("a < b AND group_a <> group_b").where(_bits_apart("sketch_a", "sketch_b") <= SKETCH_APART)
     test(between.select("a", "b").distinct())
 
-    limit = 4
+    limit = 64
     while True:
         blocks = F.ceil(F.col("size") / BLOCK_CLASSES).cast("int")
         tiles = (
