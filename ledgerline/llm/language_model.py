@@ -210,7 +210,7 @@ def _score(shared):
             known = found >= 0
             logs = np.zeros(len(found))
             logs[known] = np.log10(model.common.counts[found[known]] + 0.5)
-            sums = lambda values: np.bincount(of_text, weights=values, minlength=n)
+            sums = lambda values: np.bincount(of_text, weights=values, minlength=n).astype(np.float64)  # whole numbers where no text has words
             offsets = np.concatenate(([0], np.cumsum(np.bincount(of_text[~known], minlength=n)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [

@@ -77,14 +77,14 @@ def fingerprints(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[chosen], chosen
 
 
-def align(text: np.ndarray, template: np.ndarray, start: int) -> tuple[int, int, int]:
-    """Most words that match in order, keeping within ``BAND`` words of ``text[start:]``; also their first and last position."""
-    width = 2 * BAND + 1
+def align(text: np.ndarray, template: np.ndarray, start: int, band: int) -> tuple[int, int, int]:
+    """Most words that match in order, keeping within ``band`` words of ``text[start:]``; also their first and last position."""
+    width = 2 * band + 1
     before = [(0, 0, -1)] * (width + 1)  # matches, minus the first position, last position
     for i, word in enumerate(template.tolist()):
         row, left = [], (0, 0, -1)
         for d in range(width):
-            at = start + i + d - BAND
+            at = start + i + d - band
             best = max(before[d + 1], left)  # skip the template's word, or the text's
             if 0 <= at < len(text) and int(text[at]) == word:
                 n, first, _ = before[d]
@@ -118,12 +118,12 @@ def _scan(shared):
             found: dict[int, list[tuple]] = {}
             for (row, k), begins in starts.items():
                 first_word, last_word = words.bounds[row], words.bounds[row + 1]
-                last = None
+                last, band = None, min(BAND, len(cut[k]) // 2)  # a short notice may follow itself closely
                 for begin in sorted(begins):
-                    if last is not None and begin - last <= BAND:
+                    if last is not None and begin - last <= band:
                         continue  # the same occurrence, shifted by changed words
                     last = begin
-                    n, a, b = align(words.hashes[first_word:last_word], cut[k], begin - first_word)
+                    n, a, b = align(words.hashes[first_word:last_word], cut[k], begin - first_word, band)
                     if n >= LEAST_COVERAGE * len(cut[k]):
                         found.setdefault(row, []).append((n, n / len(cut[k]), first_word + a, first_word + b, names[k]))
             rows = []
