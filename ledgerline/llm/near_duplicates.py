@@ -130,6 +130,9 @@ def _closest_between_components(limit: int):
         for at in range(0, len(left), 256):
             apart = sum(np.bitwise_count(left[at : at + 256, None, k] ^ right[None, :, k]).astype(np.int16) for k in range(left.shape[1]))
             i, j = np.nonzero((apart <= SKETCH_APART) & (first.component.to_numpy()[at : at + 256, None] != second.component.to_numpy()[None, :]))
+            n_i, n_j = first.n_shingles.to_numpy()[i + at], second.n_shingles.to_numpy()[j]
+            alike = 100 * np.minimum(n_i, n_j) >= 75 * np.maximum(n_i, n_j)
+            i, j = i[alike], j[alike]
             ends = [(f.node.to_numpy(), f.component.to_numpy()) for f in (first, second)]
             a, b, ca, cb = ends[0][0][i + at], ends[1][0][j], ends[0][1][i + at], ends[1][1][j]
             found = pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "low": np.minimum(ca, cb), "high": np.maximum(ca, cb), "apart": apart[i, j]})
@@ -182,13 +185,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .where("100 * common >= 75 * (total - common)").select("a", "b")
         )
 
-    left, right = sketches.toDF("a", "n_a", "sketch_a"), sketches.toDF("b", "n_b", "sketch_b")
+    # two sets 0.75 alike have sizes as close as that
+    may_link = (_bits_apart("sketch_a", "sketch_b") <= SKETCH_APART) & F.expr(
+        "100 * least(n_shingles_a, n_shingles_b) >= 75 * greatest(n_shingles_a, n_shingles_b)"
+    )
+    left, right = sketches.toDF("a", "n_shingles_a", "sketch_a"), sketches.toDF("b", "n_shingles_b", "sketch_b")
     spokes = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    close = (
-        spokes.join(left, "a").join(right, "b")
-        .where(_bits_apart("sketch_a", "sketch_b") <= SKETCH_APART)
-        .where("100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)").select("a", "b")
-    )
+    close = spokes.join(left, "a").join(right, "b").where(may_link).select("a", "b")
     tested = materialize(close, "candidate-pairs")
     links = materialize(confirmed(tested), "text-links")
     groups = connected_components(links)
@@ -197,7 +200,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         """Members of the band groups of these sizes that still hold more than one component."""
         placed = members.where(sizes).join(groups, "node", "left").select("band", "size", "node", F.coalesce("component", "node").alias("component"))
         open_ = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        return placed.join(open_.select("band"), "band", "left_semi").join(sketches.select("node", "sketch"), "node")
+        return placed.join(open_.select("band"), "band", "left_semi").join(sketches, "node")
 
     def test(pairs: DataFrame) -> None:
         """Compare the pairs not compared before and add what is linked to the groups."""
@@ -211,8 +214,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 groups = connected_components(links)
 
     small = materialize(mixed(f"size BETWEEN 3 AND {SMALL_GROUP}"), "open-groups")
-    left, right = small.toDF("a", "band", "size", "group_a", "sketch_a"), small.toDF("b", "band", "size", "group_b", "sketch_b")
-    between = left.join(right, "band").where("a < b AND group_a <> group_b").where(_bits_apart("sketch_a", "sketch_b") <= SKETCH_APART)
+    left, right = (
+        small.select("band", *(F.col(c).alias(f"{c}_{end}") for c in ("component", "n_shingles", "sketch")), F.col("node").alias(end)) for end in "ab"
+    )
+    between = left.join(right, "band").where("a < b AND component_a <> component_b").where(may_link)
     test(between.select("a", "b").distinct())
 
     limit = 64
@@ -224,7 +229,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select(
                 "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                F.when(F.col("block") > F.col("other"), 1).otherwise(0).alias("side"), "node", "component", "sketch",
+                F.when(F.col("block") > F.col("other"), 1).otherwise(0).alias("side"), "node", "component", "n_shingles", "sketch",
             )
         )
         found = tiles.groupBy("band", "i", "j").applyInPandas(_closest_between_components(limit), "a long, b long, more boolean")
