@@ -13,6 +13,8 @@ from ledgerline import schemas
 
 # JSON allows space, tab, line feed and carriage return around a value.
 _EDGE_WHITESPACE = r"^\s+|\s+$"
+QUOTED_NON_NUMBER = r""":\s*(["'])[+-]?(?:NaN|Infinity|INF)\1"""
+BARE_NON_NUMBER = r"([:,\[]\s*)[+-]?(?:NaN|Infinity|INF)(?=\s*[,\]}])"
 # JSON strings take double quotes only; the parser would accept single ones too.
 STRICT_QUOTES = {"allowSingleQuotes": "false"}
 
@@ -31,11 +33,10 @@ def is_missing_json(text: Column) -> Column:
 def is_json(text: Column) -> Column:
     """True when the text is one well-formed JSON value.
 
-    Two parsers are consulted because each rejects something the item parser
-    accepts: the path extractor rejects an unquoted NaN, the variant parser
-    rejects a repeated key.
+    An unquoted NaN or Infinity counts as a number, as it does for the item
+    parser; a repeated key is allowed.
     """
-    return F.get_json_object(text, "$").isNotNull() | F.try_parse_json(text).isNotNull()
+    return F.get_json_object(F.regexp_replace(text, BARE_NON_NUMBER, "$1 0"), "$").isNotNull()
 
 
 def first_char(text: Column) -> Column:
@@ -49,9 +50,11 @@ def parse_item_list(text: Column, options: dict[str, str] | None = None) -> Colu
     Null for null, empty or broken text, JSON null, or JSON that is neither an
     object nor an array of objects and nulls.  A bare object becomes a
     one-element array.  Keys match exactly; ids and quantities need JSON
-    integers; a quoted price gives null; an unquoted NaN gives NaN.
+    integers; a quoted price gives null; an unquoted NaN gives NaN.  Single
+    quotes, and text after the first complete value, are tolerated.
     """
-    return F.from_json(text, schemas.ITEM_LIST, STRICT_QUOTES | (options or {}))
+    # the parser would take these quoted words for numbers
+    return F.from_json(F.regexp_replace(text, QUOTED_NON_NUMBER, ": null"), schemas.ITEM_LIST, options or {})
 
 
 def parse_product_doc(text: Column, options: dict[str, str] | None = None) -> Column:

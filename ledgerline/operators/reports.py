@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline import DEFAULT_GST_RATE
 from ledgerline.functions.dates import month_start, strict_day
 from ledgerline.functions.json_text import parse_item_list
+from ledgerline.functions.money import taxed_amount
 from ledgerline.functions.names import name_key
 from ledgerline.operators.billing import (
     WEIGHT,
@@ -140,6 +141,22 @@ def seller_month_rollup(purchases: DataFrame, product_docs: DataFrame, rate: flo
     return agg.select(level.alias("level"), "seller_name", "purchase_month", "total_with_gst")
 
 
+def refund_rate_by_seller(purchases: DataFrame, product_docs: DataFrame, rate: float = DEFAULT_GST_RATE) -> DataFrame:
+    """Per seller and purchase month: taxed sales, taxed refunds, and refunds as a fraction of sales.
+
+    Lines with a negative quantity are refunds.  The fraction is null where nothing was sold.
+    """
+    paired = _paired(purchases, product_docs, ["seller_name", "purchase_date"])
+    amount = taxed_amount(rate=rate) * F.col(WEIGHT)
+    refund = F.coalesce(F.col("quantity") < 0, F.lit(False))
+    sums = paired.groupBy("seller_name", month_start(strict_day(F.col("purchase_date"))).alias("purchase_month")).agg(
+        F.coalesce(F.sum(F.when(~refund, amount)), F.lit(0.0)).alias("sales_with_gst"),
+        (F.lit(0.0) - F.coalesce(F.sum(F.when(refund, amount)), F.lit(0.0))).alias("refunds_with_gst"),
+    )
+    share = F.when(F.col("sales_with_gst") != 0, F.col("refunds_with_gst") / F.col("sales_with_gst"))
+    return sums.withColumn("refund_rate", share)
+
+
 def product_sales(purchases: DataFrame, product_docs: DataFrame, rate: float = DEFAULT_GST_RATE) -> DataFrame:
     """Lines, units and taxed revenue per product, each catalog-matched line counted once."""
     lines = order_lines(purchases, header=())

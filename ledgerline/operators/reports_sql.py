@@ -93,6 +93,23 @@ SELECT CASE grouping(seller_name, purchase_month) WHEN 0 THEN 'seller_month' WHE
 FROM monthly GROUP BY ROLLUP (seller_name, purchase_month)
 """
 
+REFUND_RATE_BY_SELLER_SQL = f"""
+WITH {ENRICHED_CTES.strip()},
+monthly AS (
+    SELECT seller_name, CAST(date_trunc('month', {STRICT_DAY}) AS DATE) AS purchase_month, {_AMOUNT} AS amount,
+           coalesce(quantity < 0, false) AS refund
+    FROM enriched
+),
+sums AS (
+    SELECT seller_name, purchase_month,
+           coalesce(sum(amount) FILTER (NOT refund), 0) AS sales, -coalesce(sum(amount) FILTER (refund), 0) AS refunds
+    FROM monthly GROUP BY ALL
+)
+SELECT seller_name, purchase_month, round(sales, 4) AS sales_with_gst, round(refunds, 4) AS refunds_with_gst,
+       CASE WHEN sales <> 0 THEN refunds / sales END AS refund_rate
+FROM sums
+"""
+
 REPEAT_PURCHASE_GAPS_SQL = """
 WITH days AS (
     SELECT DISTINCT client_name, {day} AS day FROM purchases

@@ -186,6 +186,31 @@ def scan_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _round_money(out, "Total_price_with_gst")
 
 
+def receipts_any_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts of the billing job on catalog tables and on delimited files, tagged by source."""
+    purchases, docs = _inputs(spark, data_dir)
+    out = jobs.receipts_by_source(spark, purchases, docs, scratch_path(spark, "any-source"))
+    return _round_money(out, "Total_price_with_gst")
+
+
+def order_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An itemised invoice per order, written as JSON Lines and read back."""
+    out = jobs.issue_invoices(*_inputs(spark, data_dir), scratch_path(spark, "invoices"))
+    return _round_money(out, "net_total", "total_with_gst")
+
+
+def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's charges per month of receipt, late ones apart, with the running balance."""
+    out = jobs.issue_statements(*_inputs(spark, data_dir), scratch_path(spark, "statements"))
+    return _round_money(out, "current_charges", "other_charges", "balance")
+
+
+def refund_rate_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds as a share of taxed sales, per seller and month."""
+    out = reports.refund_rate_by_seller(*_inputs(spark, data_dir))
+    return _round_money(out, "sales_with_gst", "refunds_with_gst")
+
+
 def order_lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order lines kept as Parquet partitioned by purchase date, read back."""
     path = scratch_path(spark, "lines-by-day")

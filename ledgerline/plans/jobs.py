@@ -17,7 +17,9 @@ from ledgerline import DEFAULT_GST_RATE, schemas
 from ledgerline.operators.billing import client_receipts
 from ledgerline.operators.normalize import order_lines
 from ledgerline.operators.quality import bad_product_docs, split_purchases
+from ledgerline.operators.statements import monthly_charges, order_invoices, with_balance
 from ledgerline.plans.receipts_table import ReceiptsTable
+from ledgerline.session import materialize
 from ledgerline.sinks.files import (
     FILE_FORMATS,
     SAVE_MODES,
@@ -30,6 +32,13 @@ from ledgerline.sinks.files import READ_OPTIONS
 from ledgerline.sources.tables import scan_orders, scan_products, scan_table
 
 
+def _read_input(spark: SparkSession, scan, path: str, fmt: str, options: dict[str, str] | None) -> DataFrame:
+    """A catalog table by name, or files read by ``scan`` with the caller's options over our own."""
+    if fmt == "table":
+        return scan_table(spark, path)
+    return scan(spark, path, fmt, READ_OPTIONS.get(fmt, {}) | (options or {}))
+
+
 def receipts_job(
     spark: SparkSession,
     purchases_path: str,
@@ -41,6 +50,8 @@ def receipts_job(
     mode: str = "overwrite",
     input_format: str = "parquet",
     input_options: dict[str, str] | None = None,
+    docs_format: str | None = None,
+    docs_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The billing job: raw purchases and catalog documents in, client receipts out.
 
@@ -51,15 +62,15 @@ def receipts_job(
     partition folder and both read back as null.
 
     Inputs are files in any format Spark reads.  Text formats are read as this
-    library writes them unless ``input_options`` say otherwise.  With
-    ``input_format="table"`` both paths are names of catalog tables.
+    library writes them unless ``input_options`` say otherwise.  With the
+    format ``"table"`` a path is the name of a catalog table.  The catalog
+    documents are read like the purchases unless ``docs_format`` is given.
+    A missing input stops the job before it touches earlier output.
     """
-    if input_format == "table":
-        purchases, docs = scan_table(spark, purchases_path), scan_table(spark, product_docs_path)
-    else:
-        options = READ_OPTIONS.get(input_format, {}) | (input_options or {})
-        purchases = scan_orders(spark, purchases_path, input_format, options)
-        docs = scan_products(spark, product_docs_path, input_format, options)
+    if docs_format is None:
+        docs_format, docs_options = input_format, docs_options or input_options
+    purchases = _read_input(spark, scan_orders, purchases_path, input_format, input_options)
+    docs = _read_input(spark, scan_products, product_docs_path, docs_format, docs_options)
     # one row per client: hash them over every core so the many small
     # folders are created in parallel
     receipts = client_receipts(purchases, docs, rate)
@@ -157,6 +168,69 @@ def receipts_by_format(
     return out
 
 
+def receipts_by_source(
+    spark: SparkSession, purchases: DataFrame, product_docs: DataFrame, base_path: str, rate: float = DEFAULT_GST_RATE
+) -> DataFrame:
+    """Receipts of the billing job on catalog tables and on semicolon-delimited files, tagged by source.
+
+    Stores both raw tables each way first, then runs the same job on either.
+    """
+    semicolons = {"sep": ";"}
+    kinds = {"table": ("table", None), "delimited": ("csv", semicolons)}
+    places = {"table": [], "delimited": []}
+    for name, df in (("purchases", purchases), ("product_docs", product_docs)):
+        places["table"].append(f"ledgerline_raw_{name}")
+        save_table(df, places["table"][-1])
+        places["delimited"].append(f"{base_path}/delimited/{name}")
+        write_files(df, places["delimited"][-1], "csv", options=semicolons)
+    results = []
+    for source, (fmt, options) in kinds.items():
+        receipts = receipts_job(
+            spark, *places[source], f"{base_path}/receipts-{source}", rate, partition_column=None, input_format=fmt, input_options=options
+        )
+        results.append(receipts.select(F.lit(source).alias("source"), *receipts.columns))
+    return results[0].unionByName(results[1])
+
+
+def issue_invoices(purchases: DataFrame, product_docs: DataFrame, path: str, rate: float = DEFAULT_GST_RATE) -> DataFrame:
+    """Write one itemised invoice per order as a line of JSON and return them read back."""
+    return write_and_read(order_invoices(purchases, product_docs, rate), path)
+
+
+STATEMENTS_SCHEMA = "client_name string, current_charges double, other_charges double, balance double, statement_month date"
+
+
+def issue_statements(
+    purchases: DataFrame,
+    product_docs: DataFrame,
+    path: str,
+    first_month: dt.date | None = None,
+    rate: float = DEFAULT_GST_RATE,
+) -> DataFrame:
+    """Write each client's statements from ``first_month`` on (all by default) and return every stored one.
+
+    Each month is a folder of its own.  A run replaces the months it issues
+    and reads earlier balances from the folders before them, which stay as
+    they are; issuing a month again gives the same statements.
+    """
+    spark = purchases.sparkSession
+    schema = T.StructType.fromDDL(STATEMENTS_SCHEMA)
+    charges, opening = monthly_charges(purchases, product_docs, rate), None
+    if first_month is not None:
+        charges = charges.where(F.col("statement_month") >= F.lit(first_month))
+        issued = read_files(spark, path, schema, "parquet").where(F.col("statement_month") < F.lit(first_month))
+        opening = materialize(
+            issued.groupBy("client_name").agg(F.sum(F.col("current_charges") + F.col("other_charges")).alias("opened")), "opening-balances"
+        )
+    write_files(
+        with_balance(charges, opening), path, "parquet", partition_by="statement_month",
+        options={"partitionOverwriteMode": "dynamic"}, cluster="rebalance",
+    )
+    return read_files(spark, path, schema, "parquet").select(
+        "client_name", "statement_month", "current_charges", "other_charges", "balance"
+    )
+
+
 LINES_BY_DAY_SCHEMA = T.StructType(
     [
         T.StructField("client_name", T.StringType(), True),

@@ -239,11 +239,16 @@ def land_messages(feed: DataFrame) -> DataFrame:
     array keeps its JSON text and one given as a JSON string keeps its content.
     """
     body = F.from_json(F.col("payload"), schemas.FEED_PAYLOAD)
+    fields = {f.name: body.getField(f.name) for f in schemas.FEED_PAYLOAD.fields}
+    # the parser quotes a bare NaN when it copies the list's text
+    quoted = F.col("payload").rlike(r"""NaN\\?["']""")
+    bare = F.regexp_replace(fields["order_item_list"], r':\s*"NaN"', ":NaN")
+    fields["order_item_list"] = F.when(quoted, fields["order_item_list"]).otherwise(bare)
     return feed.select(
         "feed_partition",
         "feed_offset",
         "published_at",
-        *[body.getField(f.name).alias(f.name) for f in schemas.FEED_PAYLOAD.fields],
+        *[value.alias(name) for name, value in fields.items()],
         payload_problem(F.col("payload")).alias("_problem"),
         "payload",
     )

@@ -25,6 +25,7 @@ CASES = {
     "daily_revenue_stream": stream_sql.DAILY_REVENUE_SQL,
     "arrival_rate_stream": stream_sql.HOURLY_ARRIVALS_SQL,
     "seller_month_rollup": reports_sql.SELLER_MONTH_ROLLUP_SQL,
+    "refund_rate_by_seller": reports_sql.REFUND_RATE_BY_SELLER_SQL,
     "rfm_scores": reports_sql.RFM_SCORES_SQL,
     "repeat_purchase_gaps": reports_sql.REPEAT_PURCHASE_GAPS_SQL,
     "basket_size_histogram": reports_sql.BASKET_SIZE_HISTOGRAM_SQL,
