@@ -3,10 +3,12 @@
 A text is the set of its distinct five-word shingles.  ``BANDS * ROWS``
 minimum hashes are taken of each set.  Texts that agree on all ``ROWS`` values
 of a band become candidates; at the lowest similarity that counts, 0.75, a pair
-escapes all bands with probability 5e-6.  The same minimum hashes are folded
-into a parity bitmap (odd sketch): the bits in which two bitmaps differ
-estimate how far apart the sets are, which discards most false candidates.
-What remains is compared on the whole sets.
+escapes all bands with probability 5e-6.  The smallest hashes of each set are
+folded into a parity bitmap (odd sketch).  Two bitmaps never differ in more bits
+than the samples differ in shingles, which discards most false candidates: for
+sets of up to ``SAMPLE`` shingles, which are sampled whole, no link can be lost;
+for larger ones the bound leaves six standard deviations.  What remains is
+compared on the whole sets.
 
 Groups of copies never become all pairs.  Equal sets are one class.  Within a
 band group every class is compared with the group's first one, which settles
@@ -33,14 +35,15 @@ from ledgerline.session import materialize
 SHINGLE_WORDS = 5
 BANDS = 32
 ROWS = 4
-SKETCH_BITS = 256
-#: Most differing bits of two sketches whose sets are 0.75 alike: expected 50, plus over five standard deviations.
-SKETCH_APART = 92
+SKETCH_BITS = 1024
+SKETCH_WORDS = SKETCH_BITS // 64
+#: A set's sample holds about this many shingles at most: all, or those with hashes in the lowest half, quarter and so on.
+SAMPLE = 512
 BLOCK_CLASSES = 4096
 #: Band groups of up to this many classes are compared in a plain join, at most half as many pairs as this per class.
 SMALL_GROUP = 64
 
-SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
+SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, halvings int, sketch array<long>"
 
 
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,12 +73,20 @@ def minimum_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def odd_sketches(minima: np.ndarray) -> np.ndarray:
-    """Parity bitmaps of ``SKETCH_BITS`` bits, as 64-bit words, one row per text."""
-    place = mix64(minima + np.arange(minima.shape[1], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(SKETCH_BITS)
-    flat = (np.arange(len(minima))[:, None] * SKETCH_BITS + place.astype(np.int64)).ravel()
-    parity = (np.bincount(flat, minlength=len(minima) * SKETCH_BITS) & 1).astype(np.uint8)
-    return np.packbits(parity.reshape(len(minima), SKETCH_BITS), axis=1).view(np.uint64)
+def halvings(n_shingles: np.ndarray) -> np.ndarray:
+    """How often the range of hashes is halved to sample sets of these sizes."""
+    return np.ceil(np.log2(np.maximum(n_shingles, SAMPLE) / SAMPLE)).astype(np.int32)
+
+
+def odd_sketch(distinct: np.ndarray, halved: int) -> np.ndarray:
+    """Parity bitmaps of a set's sample and of the next smaller one, as 64-bit words.
+
+    Sets that are 0.75 alike differ by one halving at most, so they share a sampled range.
+    """
+    ranks = mix64(distinct ^ np.uint64(7))
+    samples = (ranks[ranks <= np.uint64(0xFFFFFFFFFFFFFFFF) >> np.uint64(halved + k)] for k in (0, 1))
+    parity = [np.bincount((x % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1 for x in samples]
+    return np.packbits(np.concatenate(parity).astype(np.uint8)).view(np.uint64)
 
 
 def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
@@ -89,10 +100,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bounds = shingle_hashes(batch["text"])
         n = np.zeros(batch.num_rows, dtype=np.int64)
         sums = np.zeros((batch.num_rows, 2), dtype=np.uint64)
+        halved = np.zeros(batch.num_rows, dtype=np.int32)
+        sketches = np.zeros((batch.num_rows, 2 * SKETCH_WORDS), dtype=np.uint64)
         for k in np.flatnonzero(np.diff(bounds)):
             one = np.unique(hashes[bounds[k] : bounds[k + 1]])
             n[k] = len(one)
             sums[k] = (mix64(one ^ np.uint64(5)).sum(), mix64(one ^ np.uint64(6)).sum())
+            halved[k] = halvings(n[k])
+            sketches[k] = odd_sketch(one, halved[k])
         minima = minimum_hashes(hashes, bounds)
         rows = n > 0
         keys = numbered_keys(ROWS, 4)
@@ -100,9 +115,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"].cast(pa.int64()), pa.array(n), pa.array(sums[:, 0].view(np.int64)), pa.array(sums[:, 1].view(np.int64)),
-                _lists(band, rows, batch.num_rows), _lists(odd_sketches(minima), rows, batch.num_rows),
+                _lists(band, rows, batch.num_rows), pa.array(halved), _lists(sketches[rows], rows, batch.num_rows),
             ],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "halvings", "sketch"],
         )
 
 
@@ -113,8 +128,19 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(sets, type=pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
 
-def _bits_apart(a: str, b: str) -> Column:
-    return F.expr(" + ".join(f"bit_count({a}[{k}] ^ {b}[{k}])" for k in range(SKETCH_BITS // 64)))
+def _may_link() -> Column:
+    """Whether the sets of a pair (columns ending in _a and _b) can be 0.75 alike by their sizes and sketches.
+
+    Such sets differ in at most a seventh of their summed sizes, and a sample in its share of that.
+    """
+    both = "greatest(halvings_a, halvings_b)"
+    place = f"{SKETCH_WORDS} * ({both} - halvings_{{0}}) + {{1}}"
+    apart = " + ".join(
+        f"bit_count(get(sketch_a, {place.format('a', k)}) ^ get(sketch_b, {place.format('b', k)}))" for k in range(SKETCH_WORDS)
+    )
+    most = f"(n_shingles_a + n_shingles_b) / 7 / power(2, {both})"
+    close = f"{apart} <= {most} + if({both} = 0, 0, 6 * sqrt({most}))"
+    return F.expr(f"CASE WHEN 100 * least(n_shingles_a, n_shingles_b) >= 75 * greatest(n_shingles_a, n_shingles_b) THEN {close} ELSE false END")
 
 
 def _closest_between_components(limit: int):
@@ -125,17 +151,23 @@ def _closest_between_components(limit: int):
         second = rows[rows.side == 1] if (rows.side == 1).any() else first
         if first.empty:
             return pd.DataFrame({"a": [], "b": [], "more": []}).astype({"a": "int64", "b": "int64", "more": "bool"})
-        left, right = np.stack(first.sketch.to_numpy()).astype(np.int64), np.stack(second.sketch.to_numpy()).astype(np.int64)
+        sketch_a, sketch_b = (np.stack(f.sketch.to_numpy()).astype(np.int64).reshape(-1, 2, SKETCH_WORDS) for f in (first, second))
+        (size_a, halved_a, part_a), (size_b, halved_b, part_b) = (
+            (f.n_shingles.to_numpy(), f.halvings.to_numpy(), f.component.to_numpy()) for f in (first, second)
+        )
         parts = []
-        for at in range(0, len(left), 256):
-            apart = sum(np.bitwise_count(left[at : at + 256, None, k] ^ right[None, :, k]).astype(np.int16) for k in range(left.shape[1]))
-            i, j = np.nonzero((apart <= SKETCH_APART) & (first.component.to_numpy()[at : at + 256, None] != second.component.to_numpy()[None, :]))
-            n_i, n_j = first.n_shingles.to_numpy()[i + at], second.n_shingles.to_numpy()[j]
-            alike = 100 * np.minimum(n_i, n_j) >= 75 * np.maximum(n_i, n_j)
-            i, j = i[alike], j[alike]
-            ends = [(f.node.to_numpy(), f.component.to_numpy()) for f in (first, second)]
-            a, b, ca, cb = ends[0][0][i + at], ends[1][0][j], ends[0][1][i + at], ends[1][1][j]
-            found = pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "low": np.minimum(ca, cb), "high": np.maximum(ca, cb), "apart": apart[i, j]})
+        for at in range(0, len(first), 64):
+            sizes = size_a[at : at + 64, None]
+            alike = 100 * np.minimum(sizes, size_b) >= 75 * np.maximum(sizes, size_b)
+            i, j = np.nonzero(alike & (part_a[at : at + 64, None] != part_b))
+            i += at
+            halved = np.maximum(halved_a[i], halved_b[j])
+            apart = np.bitwise_count(sketch_a[i, halved - halved_a[i]] ^ sketch_b[j, halved - halved_b[j]]).sum(axis=1, dtype=np.int64)
+            most = (size_a[i] + size_b[j]) / 7 / 2.0**halved
+            near = apart <= most + np.where(halved > 0, 6 * np.sqrt(most), 0)
+            i, j, apart = i[near], j[near], apart[near]
+            a, b, ca, cb = first.node.to_numpy()[i], second.node.to_numpy()[j], part_a[i], part_b[j]
+            found = pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "low": np.minimum(ca, cb), "high": np.maximum(ca, cb), "apart": apart})
             parts = [pd.concat([*parts, found]).drop_duplicates(["a", "b"]).sort_values(["apart", "a", "b"], kind="stable").groupby(["low", "high"]).head(limit + 1)]
         best = parts[0]
         rank = best.groupby(["low", "high"]).cumcount()
@@ -168,7 +200,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = materialize(banded.join(shared, "band"), "band-groups")
     sketches = materialize(
         first.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .select(F.col("doc_id").alias("node"), "n_shingles", "sketch").dropDuplicates(["node"]),
+        .select(F.col("doc_id").alias("node"), "n_shingles", "halvings", "sketch").dropDuplicates(["node"]),
         "odd-sketches",
     )
 
@@ -185,13 +217,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .where("100 * common >= 75 * (total - common)").select("a", "b")
         )
 
-    # two sets 0.75 alike have sizes as close as that
-    may_link = (_bits_apart("sketch_a", "sketch_b") <= SKETCH_APART) & F.expr(
-        "100 * least(n_shingles_a, n_shingles_b) >= 75 * greatest(n_shingles_a, n_shingles_b)"
-    )
-    left, right = sketches.toDF("a", "n_shingles_a", "sketch_a"), sketches.toDF("b", "n_shingles_b", "sketch_b")
+    columns = ("n_shingles", "halvings", "sketch")
+    left, right = (sketches.toDF(end, *(f"{c}_{end}" for c in columns)) for end in "ab")
     spokes = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    close = spokes.join(left, "a").join(right, "b").where(may_link).select("a", "b")
+    close = spokes.join(left, "a").join(right, "b").where(_may_link()).select("a", "b")
     tested = materialize(close, "candidate-pairs")
     links = materialize(confirmed(tested), "text-links")
     groups = connected_components(links)
@@ -215,9 +244,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     small = materialize(mixed(f"size BETWEEN 3 AND {SMALL_GROUP}"), "open-groups")
     left, right = (
-        small.select("band", *(F.col(c).alias(f"{c}_{end}") for c in ("component", "n_shingles", "sketch")), F.col("node").alias(end)) for end in "ab"
+        small.select("band", *(F.col(c).alias(f"{c}_{end}") for c in ("component", *columns)), F.col("node").alias(end)) for end in "ab"
     )
-    between = left.join(right, "band").where("a < b AND component_a <> component_b").where(may_link)
+    between = left.join(right, "band").where("a < b AND component_a <> component_b").where(_may_link())
     test(between.select("a", "b").distinct())
 
     limit = 64
@@ -229,7 +258,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select(
                 "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                F.when(F.col("block") > F.col("other"), 1).otherwise(0).alias("side"), "node", "component", "n_shingles", "sketch",
+                F.when(F.col("block") > F.col("other"), 1).otherwise(0).alias("side"), "node", "component", *columns,
             )
         )
         found = tiles.groupBy("band", "i", "j").applyInPandas(_closest_between_components(limit), "a long, b long, more boolean")

@@ -14,7 +14,7 @@ from support_llm import lower_ascii, near_text_groups, smallest_reachable
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
-from ledgerline.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from ledgerline.llm.near_duplicates import SKETCH_WORDS, drop_near_duplicates, halvings, near_duplicates, odd_sketch
 from ledgerline.llm.vector_duplicates import linked_pairs, near_duplicate_vectors
 
 DOCS = "doc_id long, text string, digest string, component string"
@@ -148,3 +148,18 @@ def test_rounded_products_lose_no_pair_near_the_threshold():
         cosine = (a @ b.T) / np.linalg.norm(a, axis=1)[:, None] / np.linalg.norm(b, axis=1)[None, :]
         got = {(int(i), int(j)) for p, q in linked_pairs(a, b, threshold) for i, j in zip(p, q)}
         assert got == set(zip(*(x.tolist() for x in np.nonzero(cosine >= threshold))))
+
+
+@pytest.mark.parametrize("size", [7, 70, 511, 590, 1020, 5000])
+def test_sketches_of_linked_sets_differ_in_few_bits(size):
+    rng = np.random.default_rng(size)
+    for _ in range(50):  # the least similar sets that still count: 3 of 4 shingles in common
+        union = rng.integers(0, 2**63, size=4 * (size // 3), dtype=np.uint64)
+        common, rest = union[: 3 * (size // 3)], union[3 * (size // 3) :]
+        cut = rng.integers(0, len(rest) + 1)
+        sets = [np.unique(np.concatenate((common, part))) for part in (rest[:cut], rest[cut:])]
+        halved = [int(halvings(np.int64(len(x)))) for x in sets]
+        level = max(halved)
+        a, b = (odd_sketch(x, h).reshape(2, SKETCH_WORDS)[level - h] for x, h in zip(sets, halved))
+        most = sum(map(len, sets)) / 7 / 2**level
+        assert np.bitwise_count(a ^ b).sum() <= most + (6 * most**0.5 if level else 0)
