@@ -11,7 +11,7 @@ from ledgerline.functions.json_text import (
     product_doc_problem,
     strip_whitespace,
 )
-from ledgerline.functions.money import money, taxed_amount
+from ledgerline.functions.money import money, taxed_amount, total_units
 from ledgerline.functions.names import name_key, name_key_text
 
 __all__ = [
@@ -30,4 +30,5 @@ __all__ = [
     "strict_day",
     "strip_whitespace",
     "taxed_amount",
+    "total_units",
 ]

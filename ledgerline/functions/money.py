@@ -33,6 +33,15 @@ def taxed_amount(
     return (price.cast("double") * qty) * F.lit(float(rate))
 
 
+def total_units(quantity: Column | str = "quantity") -> Column:
+    """Sum of whole quantities, nulls skipped; null when the total does not fit 64 bits.
+
+    Added up as decimals, so one absurd quantity never stops a report.
+    """
+    col = F.col(quantity) if isinstance(quantity, str) else quantity
+    return F.sum(col.cast("decimal(19,0)")).try_cast("long")
+
+
 def money(value: Column | str, scale: int = MONEY_SCALE) -> Column:
     """A money total rounded half-up to ``scale`` decimals (NaN and null kept)."""
     col = F.col(value) if isinstance(value, str) else value

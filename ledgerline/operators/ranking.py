@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_GST_RATE
 from ledgerline.functions.dates import strict_day
-from ledgerline.functions.money import MONEY_SCALE
+from ledgerline.functions.money import MONEY_SCALE, total_units
 from ledgerline.operators.billing import client_receipts, enrich_lines
 from ledgerline.operators.normalize import order_lines, product_catalog
 from ledgerline.session import materialize
 
 # Rank buckets follow the shuffle width so each bucket's window stays about
-# one shuffle partition's worth of distinct values, within these limits.
+# one shuffle partition's worth of distinct values.
 MIN_BUCKETS = 64
-MAX_BUCKETS = 16_384
 
 
 def top_clients(receipts: DataFrame, k: int = 100) -> DataFrame:
@@ -47,9 +46,9 @@ def top_clients(receipts: DataFrame, k: int = 100) -> DataFrame:
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Bucket count for two-level rankings: the shuffle width, within fixed limits."""
+    """Bucket count for two-level rankings: the shuffle width, or ``MIN_BUCKETS`` if that is more."""
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, width))
+    return max(MIN_BUCKETS, width)
 
 
 def top_per_group(
@@ -85,7 +84,7 @@ def top_products_per_category(purchases: DataFrame, product_docs: DataFrame, k:
     units = (
         enriched.where(F.col("Category").isNotNull())
         .groupBy("Category", "product_id")
-        .agg(F.sum("quantity").alias("units"))
+        .agg(total_units().alias("units"))
         .where(F.col("units").isNotNull())
     )
     ranked = top_per_group(units, "Category", "product_id", "units", k)
@@ -121,6 +120,11 @@ def count_below(
     inside each bucket gives the rest.  Equal values always share a bucket,
     so ties are exact.
     """
+    return df.join(_ranked_values(df, value_col, out_col, cuts, buckets), value_col)
+
+
+def _ranked_values(df: DataFrame, value_col: str, out_col: str, cuts: list[float] | None, buckets: int | None) -> DataFrame:
+    """One row per distinct value: the value, the rows below it and the number of rows."""
     buckets = buckets or default_buckets(df)
     values = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_m"))
     if cuts is None:
@@ -145,12 +149,11 @@ def count_below(
         .drop("_bm")
     )
     inside = Window.partitionBy("_bucket").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (
+    return (
         values.withColumn("_inside", F.coalesce(F.sum("_m").over(inside), F.lit(0)))
         .join(F.broadcast(offsets), "_bucket")
         .select(value_col, (F.col("_offset") + F.col("_inside")).alias(out_col), "_n_rows")
     )
-    return df.join(ranked, value_col)
 
 
 def _score(worse: str, n: str = "_n_rows"):
@@ -200,9 +203,12 @@ def rfm_scores(
     clients = materialize(clients.withColumn("_neg_recency", -F.col("recency_days")), "rfm-clients")
     buckets = default_buckets(clients)
     cuts = quantile_cuts(clients, ["_neg_recency", "frequency", "monetary"], buckets)
-    scored = count_below(clients, "_neg_recency", "_w_r", cuts["_neg_recency"], buckets).drop("_n_rows")
-    scored = count_below(scored, "frequency", "_w_f", cuts["frequency"], buckets).drop("_n_rows")
-    scored = count_below(scored, "monetary", "_w_m", cuts["monetary"], buckets)
+    # every measure is ranked over the saved table, not over earlier joins
+    below = {"_neg_recency": "_w_r", "frequency": "_w_f", "monetary": "_w_m"}
+    scored = clients
+    for measure, out in below.items():
+        ranks = _ranked_values(clients, measure, out, cuts[measure], buckets)
+        scored = scored.join(ranks if out == "_w_m" else ranks.drop("_n_rows"), measure)
     return scored.select(
         "client_name",
         F.col("recency_days").cast("int").alias("recency_days"),

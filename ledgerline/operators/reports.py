@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline import DEFAULT_GST_RATE
 from ledgerline.functions.dates import month_start, strict_day
 from ledgerline.functions.json_text import parse_item_list
-from ledgerline.functions.money import taxed_amount
+from ledgerline.functions.money import taxed_amount, total_units
 from ledgerline.functions.names import name_key
 from ledgerline.operators.billing import (
     WEIGHT,
@@ -108,7 +108,7 @@ def category_totals(purchases: DataFrame, product_docs: DataFrame, rate: float =
     enriched = _enriched(purchases, product_docs)
     return enriched.groupBy("Category").agg(
         weighted_total(rate, None).alias("total_with_gst"),
-        F.sum("quantity").alias("units"),
+        total_units().alias("units"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
@@ -122,7 +122,7 @@ def brand_color_totals(purchases: DataFrame, product_docs: DataFrame, rate: floa
     enriched = _enriched(purchases, product_docs)
     agg = enriched.groupingSets([["Brand", "Color"], ["Brand"]], "Brand", "Color").agg(
         weighted_total(rate, None).alias("total_with_gst"),
-        F.sum("quantity").alias("units"),
+        total_units().alias("units"),
         F.grouping("Color").alias("_g"),
     )
     level = F.when(F.col("_g") == 1, "brand").otherwise("brand_color")
@@ -163,7 +163,7 @@ def product_sales(purchases: DataFrame, product_docs: DataFrame, rate: float = D
     counted = matched_lines(lines, product_catalog(product_docs))
     return counted.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum("quantity").alias("units"),
+        total_units().alias("units"),
         weighted_total(rate, None).alias("revenue_with_gst"),
     )
 

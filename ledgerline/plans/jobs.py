@@ -97,8 +97,10 @@ def save_modes_demo(receipts: DataFrame, base_path: str, fmt: str = "json") -> D
     """What each save mode leaves in a folder written twice, tagged by mode.
 
     The first write always succeeds; error modes refuse the second write
-    (the refusal is caught) and leave the first copy untouched.
+    (the refusal is caught) and leave the first copy untouched.  The receipts
+    are computed once.
     """
+    receipts = materialize(receipts, "receipts")
     results = []
     for mode in SAVE_MODES:
         path = f"{base_path}/{mode}"
@@ -113,7 +115,8 @@ def save_modes_demo(receipts: DataFrame, base_path: str, fmt: str = "json") -> D
 
 
 def formats_demo(receipts: DataFrame, base_path: str, formats=FILE_FORMATS) -> DataFrame:
-    """Receipts written once per file format and read back, tagged by format."""
+    """Receipts computed once, written in each file format and read back, tagged by format."""
+    receipts = materialize(receipts, "receipts")
     results = []
     for fmt in formats:
         back = write_and_read(receipts, f"{base_path}/{fmt}", fmt)

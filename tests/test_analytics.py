@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.functions.money import total_units
 from ledgerline.functions.names import name_key_text
 from ledgerline.operators import approx, billing, graph, models, normalize, ranking, reports
 from ledgerline.plans import from_folder
@@ -264,3 +265,11 @@ def test_name_variants_match_python(spark, odd):
     want = {(k, n) for k, members in groups.items() if len(members) >= 2 for n in members}
     got = {(r.name_key, r.client_name) for r in from_folder.client_name_variants(spark, odd).collect()}
     assert got == want
+
+
+def test_units_beyond_64_bits_do_not_stop_a_report(spark):
+    # made-up quantities: one group's total does not fit, the other's does although a partial sum does not
+    big = 9 * 10**18
+    rows = spark.createDataFrame([("a", big), ("a", big), ("b", big), ("b", big), ("b", -big), ("c", None)], "k string, quantity long")
+    got = {r.k: r.units for r in rows.groupBy("k").agg(total_units().alias("units")).collect()}
+    assert got == {"a": None, "b": big, "c": None}
