@@ -34,6 +34,7 @@ from ledgerline.plans import inputs, jobs
 from ledgerline.plans.receipts_table import ReceiptsTable
 from ledgerline.session import scratch_path
 from ledgerline.sinks.files import read_files
+from ledgerline.sources import tables
 from ledgerline.streaming import jobs as streams
 
 CLIENT_TOTALS_RATE = 1.1
@@ -48,12 +49,12 @@ def _round_money(df: DataFrame, *cols: str) -> DataFrame:
 
 def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw purchase records exactly as stored."""
-    return inputs.purchases(spark, data_dir, spread=False)
+    return tables.scan_orders(spark, inputs.table_path(data_dir, inputs.PURCHASES))
 
 
 def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw catalog documents exactly as stored."""
-    return inputs.product_docs(spark, data_dir, spread=False)
+    return tables.scan_products(spark, inputs.table_path(data_dir, inputs.PRODUCT_DOCS))
 
 
 # --- parsing and projection ------------------------------------------------
@@ -408,7 +409,7 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible 1 % sample of raw records (drawn from the scan itself, so reruns agree)."""
-    return approx.sample_orders(inputs.purchases(spark, data_dir, spread=False))
+    return approx.sample_orders(scan_orders(spark, data_dir))
 
 
 # --- baskets, networks and models ----------------------------------------------------
@@ -435,7 +436,7 @@ def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten recommended catalog products per client from implicit-feedback ALS."""
+    """Ten recommended catalog products per client from what is bought together."""
     return models.product_recommendations(*_inputs(spark, data_dir))
 
 

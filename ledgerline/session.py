@@ -52,8 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, as in a local test session, a fresh local folder is
-    created and registered so ``DataFrame.checkpoint()`` works.
+    When neither is set, a session with a local master gets a fresh local
+    folder; on a cluster, whose executors could not read it, this is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -62,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             # the context appends a per-application folder; use its parent
             root = os.path.dirname(str(current.get()).rstrip("/"))
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="ledgerline-checkpoints-")
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)

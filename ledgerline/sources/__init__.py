@@ -1,7 +1,6 @@
 """Sources: declared-schema readers for purchases, catalog documents and the order log."""
 
 from ledgerline.sources.tables import (
-    ensure_parallelism,
     read_raw,
     scan_jdbc,
     scan_order_feed,
@@ -12,7 +11,6 @@ from ledgerline.sources.tables import (
 )
 
 __all__ = [
-    "ensure_parallelism",
     "read_raw",
     "scan_jdbc",
     "scan_order_feed",

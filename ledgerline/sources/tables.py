@@ -27,18 +27,14 @@ def read_raw(
     return reader.load(path)
 
 
-def ensure_parallelism(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy work.
-
-    Parsing JSON text costs far more than reading it, and a file with a
-    single row group is read by a single task.  When the scan has fewer
-    partitions than ``min_partitions``, the raw rows are redistributed
-    round-robin so the parse runs on every core.  Large inputs already have
-    many splits, so this never adds a shuffle there.
+def spread_rows(df: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal the rows over ``tasks`` tasks before CPU-heavy work; None leaves the scan as it is.
+
+    Parsing JSON text costs far more than reading it, and a file with a single
+    row group is read by a single task.  Ask for this only for such files:
+    inputs with many row groups are read in parallel without the shuffle.
     """
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
+    return df.repartition(tasks) if tasks else df
 
 
 def scan_orders(spark: SparkSession, path: str, fmt: str = "parquet", options=None) -> DataFrame:

@@ -201,16 +201,39 @@ def test_segments_cover_scored_clients(spark, tiny):
     assert len({r.client_name for r in segs}) == len(segs)
 
 
-def test_recommendations_shape(spark, tiny):
-    recs = from_folder.product_recommendations(spark, tiny)
-    rows = recs.collect()
-    assert rows
+def test_recommendations_are_new_catalog_products(spark, tiny):
+    rows = from_folder.product_recommendations(spark, tiny).collect()
     per_client = defaultdict(list)
     for r in rows:
         per_client[r.client_name].append(r.rank)
-    assert all(sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 10 for ranks in per_client.values())
+    assert rows and all(sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 10 for ranks in per_client.values())
     catalog_ids = {r.Id for r in from_folder.product_catalog(spark, tiny).collect()}
     assert {r.product_id for r in rows} <= catalog_ids
+    bought = {(r.client_name, r.product_id) for r in from_folder.order_lines(spark, tiny).where("quantity > 0").collect()}
+    assert not bought & {(r.client_name, r.product_id) for r in rows}
+
+
+def test_recommendations_beat_best_sellers_on_later_purchases(spark):
+    import datetime as dt
+    import json
+
+    # made-up shop: each client buys from one of four ranges of 20 products
+    rng = random.Random(4)
+    early, later = [], {}
+    for client in range(60):
+        wanted = [100 * (client % 4) + k for k in rng.sample(range(20), 14)]
+        later[f"client {client}"] = set(wanted[8:])
+        for k in (0, 4):
+            items = json.dumps([{"product_id": p, "unit_price": 5, "quantity": 1} for p in wanted[k : k + 4]])
+            early.append((2 * client + k // 4, f"client {client}", "s", "2024-01-01", items, dt.datetime(2024, 1, 2)))
+    purchases = spark.createDataFrame(early, schemas.PURCHASES)
+    docs = [(json.dumps({"Id": 100 * g + k, "Name": "x"}),) for g in range(4) for k in range(20)]
+    recs = models.product_recommendations(purchases, spark.createDataFrame(docs, schemas.PRODUCT_DOCS)).collect()
+    hits = sum(r.product_id in later[r.client_name] for r in recs)
+    sold = Counter(i["product_id"] for row in early for i in json.loads(row[4]))
+    best = [p for p, _ in sold.most_common(10)]
+    assert len(recs) == 600
+    assert hits > 2 * sum(len(wanted & set(best)) for wanted in later.values())
 
 
 def test_forecast_follows_a_made_up_trend(spark):

@@ -241,14 +241,15 @@ def test_integer_prices_do_not_overflow(spark):
     assert total == pytest.approx(3.6e19)
 
 
-def test_scan_spread_only_when_it_has_few_splits(spark, sf001):
-    from ledgerline.sources import ensure_parallelism
-
-    single = from_folder.scan_orders(spark, sf001)
-    assert single.rdd.getNumPartitions() == 1
-    assert ensure_parallelism(single, 8).rdd.getNumPartitions() == 8
-    wide = single.repartition(16)
-    assert ensure_parallelism(wide, 8) is wide
+def test_rows_are_spread_only_on_request(spark, sf001):
+    from ledgerline.plans import inputs
+
+    assert inputs.purchases(spark, sf001).rdd.getNumPartitions() == 1
+    spark.conf.set(inputs.SCAN_TASKS, "8")
+    try:
+        assert inputs.purchases(spark, sf001).rdd.getNumPartitions() == 8
+    finally:
+        spark.conf.unset(inputs.SCAN_TASKS)
 
 
 def test_failfast_option_stops_on_broken_payload(spark):
