@@ -259,7 +259,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     commas.  A null text has none.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marked = texts.where(F.col("text").rlike("@|[0-9]{3}")).select("text", F.xxhash64("text").alias("order"))
-    sample = [r.text for r in marked.orderBy("order").limit(TRAINING_TEXTS).select(F.substring("text", 1, 20_000).alias("text")).collect()]
+    marked = texts.where(F.col("text").rlike("@|[0-9]{3}")).select(F.substring("text", 1, 20_000).alias("text"), F.xxhash64("text").alias("order"))
+    # one text for each remainder of the hash, chosen by the hashes alone: the driver gets TRAINING_TEXTS rows from any number of tasks
+    chosen = marked.groupBy(F.pmod("order", F.lit(TRAINING_TEXTS))).agg(F.min("order").alias("order")).select("order")
+    drawn = marked.join(F.broadcast(chosen), "order").groupBy("order").agg(F.min("text").alias("text"))
+    sample = [r.text for r in sorted(drawn.collect())]
     shared = docs.sparkSession.sparkContext.broadcast(learn_model(sample))
     return texts.mapInArrow(_find(shared), FOUND)
