@@ -111,6 +111,25 @@ def test_scores_match_counts_and_beat_the_baseline(spark, sf001):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_every_pair_counts_however_rare(spark, monkeypatch):
+    """Also where few words and pairs are frequent enough to be broadcast."""
+    monkeypatch.setattr(language_model, "MOST_GRAMS", 40)
+    pick = np.random.default_rng(3)
+    texts = {k: " ".join(f"w{int(x)}" for x in pick.zipf(1.4, 30) if x < 500) for k in range(200)} | {900: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    chains = {k: ["", *words(t), ""] for k, t in texts.items()}
+    trained = [c for k, c in chains.items() if k % 5 != 1]
+    pairs, counts = Counter(p for c in trained for p in zip(c, c[1:])), Counter(w for c in trained for w in c[1:])
+    total, prior = sum(counts.values()), language_model.PRIOR
+    share = lambda w: (counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))
+    for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect():
+        links = list(zip(chains[r.doc_id], chains[r.doc_id][1:]))
+        want = sum(math.log10((pairs[a, b] + prior * share(b)) / (counts[a] + prior)) for a, b in links)
+        # frequent pairs are known to a level of the filter, a factor of 2**0.125 at most
+        frequent = sum(pairs[p] >= total / 40 for p in links)
+        assert r.score == pytest.approx(want, abs=1e-4 + 0.04 * frequent)
+
+
 def test_personal_data(spark):
     # made-up addresses and numbers
     text = "Write to ana.b@mail.example.org or +1 (555) 010-7788; host 10.20.30.40, card 4111 1111 1111 1111, not 300.1.1.1."
