@@ -10,6 +10,7 @@ symbol further at a time.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,22 +27,36 @@ BLOCK = 1024
 #: Documents asked for per language, and the symbols kept of them, over all languages.
 SAMPLE_DOCUMENTS = 100
 SAMPLE_SYMBOLS = 160_000
-ALPHABET = 62
-SPACE, OTHER = 0, 1
+#: Symbols, the most frequent first, whose transitions are in a full table; those of all others are looked up among sorted keys.
+TABLED = 62
+SPACE, OTHER = 0, 1  # OTHER: a letter that no sample has
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    symbols: np.ndarray  # symbol of each code point up to 0xFFFF
+    symbols: np.ndarray  # symbol of each code point
     letters: np.ndarray  # whether that code point is a letter
-    step: np.ndarray  # flat table: state * ALPHABET + symbol -> next state, or -1
+    step: np.ndarray  # flat table: state * TABLED + symbol -> next state, or -1
+    keys: np.ndarray  # state * (number of symbols) + symbol of the other transitions, sorted
+    targets: np.ndarray  # their next states
+    openings: np.ndarray  # state after each symbol at the start of a phrase, by language; the first state where it is unknown
     roots: np.ndarray  # first state of each language
     phrase_bits: np.ndarray  # cost of pointing at a phrase of each language's sample
 
+    def following(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Next states (languages by texts) after one symbol of each text, or -1."""
+        found = self.step[state * TABLED + np.minimum(symbol, TABLED - 1)]
+        rest = np.flatnonzero(symbol >= TABLED)
+        if len(rest):
+            keys = state[:, rest] * self.openings.shape[1] + symbol[rest]
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            found[:, rest] = np.where(self.keys[at] == keys, self.targets[at], -1)
+        return found
+
 
 def _code_points(text: str) -> np.ndarray:
-    return np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32), 0xFFFF)
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
 
 def _collapse(symbols: np.ndarray) -> np.ndarray:
@@ -51,34 +66,34 @@ def _collapse(symbols: np.ndarray) -> np.ndarray:
     return symbols[keep]
 
 
-def suffix_automaton(symbols: list[int]) -> np.ndarray:
-    """Transitions of the smallest automaton that accepts every substring; -1 where there is none."""
-    step = np.full((2 * len(symbols) + 2, ALPHABET), -1, dtype=np.int32)
-    longest, link = [0] * (2 * len(symbols) + 2), [-1] * (2 * len(symbols) + 2)
-    last, n = 0, 1
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """Transitions by state of the smallest automaton that accepts every substring."""
+    step: list[dict[int, int]] = [{}]
+    longest, link, last = [0], [-1], 0
     for symbol in symbols:
-        state, n = n, n + 1
-        longest[state] = longest[last] + 1
+        state = len(step)
+        step.append({})
+        longest.append(longest[last] + 1)
+        link.append(0)
         at = last
-        while at != -1 and step[at, symbol] < 0:
-            step[at, symbol] = state
+        while at != -1 and symbol not in step[at]:
+            step[at][symbol] = state
             at = link[at]
-        if at == -1:
-            link[state] = 0
-        else:
-            target = int(step[at, symbol])
+        if at != -1:
+            target = step[at][symbol]
             if longest[at] + 1 == longest[target]:
                 link[state] = target
             else:  # split the target: its shorter substrings now end here too
-                copy, n = n, n + 1
-                step[copy] = step[target]
-                longest[copy], link[copy] = longest[at] + 1, link[target]
-                while at != -1 and step[at, symbol] == target:
-                    step[at, symbol] = copy
+                copy = len(step)
+                step.append(dict(step[target]))
+                longest.append(longest[at] + 1)
+                link.append(link[target])
+                while at != -1 and step[at].get(symbol) == target:
+                    step[at][symbol] = copy
                     at = link[at]
                 link[target] = link[state] = copy
         last = state
-    return step[:n]
+    return step
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
@@ -98,23 +113,42 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     samples: dict[str, list[str]] = {}
     for lang, text in sorted(map(tuple, rows)):
         samples.setdefault(lang, []).append(text)
-    frequent = Counter(c for texts in samples.values() for text in texts for c in text.lower() if c.isalpha())
-    number = {c: k + 2 for k, (c, _) in enumerate(frequent.most_common(ALPHABET - 2))}
-    letters = np.array([chr(c).isalpha() for c in range(0x10000)])
-    letters[0xFFFF] = True  # stands for all higher code points
-    symbols = np.array([number.get(chr(c).lower(), OTHER) if letters[c] else SPACE for c in range(0x10000)], dtype=np.int64)
-    tables, roots, bits, first = [], [], [], 0
+    # every letter of the samples has its own symbol
+    frequent = Counter(c.lower()[0] for texts in samples.values() for text in texts for c in text if c.isalpha())
+    number = {c: k + 2 for k, (c, _) in enumerate(frequent.most_common())}
+    letters = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
+    symbols = np.full(len(letters), SPACE, dtype=np.int32)
+    for c in np.flatnonzero(letters).tolist():
+        symbols[c] = number.get(chr(c).lower()[0], OTHER)
+    n_symbols, first = len(number) + 2, 0
+    tables, keys, targets, openings, roots, bits = [], [], [], [], [], []
     for texts in samples.values():
         share = SAMPLE_SYMBOLS // len(samples)
         each = max(1, share // len(texts))
         sample = np.concatenate([_collapse(symbols[_code_points(text)])[: 2 * each] for text in texts])[:share]
-        table = suffix_automaton(sample.tolist())
-        tables.append(np.where(table < 0, -1, table + first))
+        automaton = suffix_automaton(sample.tolist())
+        state = np.repeat(np.arange(len(automaton)), [len(x) for x in automaton])
+        symbol = np.array([c for x in automaton for c in x], dtype=np.int64)
+        target = np.array([t for x in automaton for t in x.values()], dtype=np.int32) + first
+        table, tabled = np.full((len(automaton), TABLED), -1, dtype=np.int32), symbol < TABLED
+        table[state[tabled], symbol[tabled]] = target[tabled]
+        tables.append(table.ravel())
+        keys.append(((state + first) * n_symbols + symbol)[~tabled])
+        targets.append(target[~tabled])
+        opening = np.full(n_symbols, first, dtype=np.int32)
+        opening[symbol[state == 0]] = target[state == 0]
+        openings.append(opening)
         roots.append(first)
         bits.append(np.log2(len(sample) + 2))
-        first += len(table)
-    step = np.concatenate(tables).ravel() if tables else np.zeros(0)
-    return LanguageModel(list(samples), symbols, letters, step.astype(np.int32), np.array(roots, dtype=np.int64), np.array(bits))
+        first += len(automaton)
+    if not samples:
+        none = np.zeros(0, dtype=np.int64)
+        return LanguageModel([], symbols, letters, none, none, none, np.zeros((0, n_symbols), dtype=np.int64), none, none)
+    key = np.append(np.concatenate(keys), np.iinfo(np.int64).max)  # never empty
+    target, order = np.append(np.concatenate(targets), -1), np.argsort(key)
+    return LanguageModel(
+        list(samples), symbols, letters, np.concatenate(tables), key[order], target[order], np.stack(openings), np.array(roots, dtype=np.int64), np.array(bits)
+    )
 
 
 def count_phrases(model: LanguageModel, blocks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -122,23 +156,24 @@ def count_phrases(model: LanguageModel, blocks: np.ndarray, lengths: np.ndarray)
     order = np.argsort(-lengths, kind="stable")
     live = np.searchsorted(-lengths[order], -np.arange(blocks.shape[1]), side="left")  # blocks longer than t
     columns = np.ascontiguousarray(blocks[order].T)
-    n, roots = len(model.languages), model.roots[:, None]
+    n = len(model.languages)
     state = np.repeat(model.roots, len(blocks)).reshape(n, -1).astype(np.int64)
     phrases = np.ones((n, len(blocks)), dtype=np.int32)
     for t in range(int(lengths.max(initial=0))):
         k = live[t]
         symbol = columns[t, :k]
-        following = model.step[state[:, :k] * ALPHABET + symbol]
+        following = model.following(state[:, :k], symbol)
         ended = following < 0
         phrases[:, :k] += ended
-        again = model.step[roots * ALPHABET + symbol]  # the symbol opens the next phrase
-        state[:, :k] = np.where(ended, np.where(again < 0, roots, again), following)
+        state[:, :k] = np.where(ended, model.openings[:, symbol], following)  # the symbol opens the next phrase
     out = np.empty_like(phrases)
     out[:, order] = phrases
     return out
 
 
 def _predict(shared):
+    """Each batch with the columns ``lang_pred`` and ``score`` added."""
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: LanguageModel = shared.value
         for batch in text_slices(batches, "text", 4 << 20):
@@ -161,7 +196,8 @@ def _predict(shared):
                 best = bits.argmin(axis=1)
                 names[known] = np.array(model.languages, dtype=object)[best[known]]
                 scores[known] = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)[known]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(names, type=pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
+            columns = [*batch.columns, pa.array(names, type=pa.string()), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "lang_pred", "score"])
 
     return predict
 
@@ -177,7 +213,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(learn_languages(labelled))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(_predict(model), "doc_id long, lang_pred string, score double")
+    return texts.mapInArrow(_predict(model), "doc_id long, text string, lang_pred string, score double").drop("text")
 
 
 def drop_unidentified(docs: DataFrame, labelled: DataFrame) -> DataFrame:

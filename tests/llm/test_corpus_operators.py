@@ -90,6 +90,19 @@ def test_languages_of_odd_rows(docs):
     assert {r.lang_pred for r in languages.identify_languages(docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_scripts_with_many_letters_are_told_apart(spark):
+    # made-up words; the two Chinese-like and the two Korean-like languages share most letters
+    scripts = {"a": (0x61, 26), "b": (0x430, 32), "c": (0x3B1, 24), "d": (0x627, 20), "e": (0x4E00, 300), "f": (0x4E60, 300), "g": (0xAC00, 300), "h": (0x20000, 300)}
+    pick, rows = np.random.default_rng(5), []
+    for lang, (first, n) in scripts.items():
+        vocabulary = ["".join(chr(first + int(c)) for c in pick.integers(0, n, 4)) for _ in range(150)]
+        rows += [(100 * (ord(lang) - 97) + k, " ".join(pick.choice(vocabulary, 60)), lang, None, 0) for k in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    held_out = F.col("doc_id") % 4 == 2
+    got = languages.identify_languages(docs.where(held_out), docs.where(~held_out)).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {d: lang for d, _, lang, *_ in rows if d % 4 == 2}
+
+
 def test_held_out_language_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = F.col("doc_id") % 4 == 2
