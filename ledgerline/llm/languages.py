@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgerline.llm.words import text_slices
 
@@ -219,7 +220,16 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 def drop_unidentified(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text has a language; all columns stay.
 
-    Rows that share an id stay if one of them has a language; rows without an id go.
+    Only texts that are null or have no letter go.  That also holds where
+    ``labelled`` names no language, as in raw text.
     """
-    found = identify_languages(docs, labelled).where(F.col("lang_pred") != UNDETERMINED)
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    model = learn_languages(labelled)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    taken = [f"_{k}" for k in range(len(docs.columns))]  # docs may have a column of any name
+    rows = docs.toDF(*taken).withColumn("text", F.col(taken[docs.columns.index("text")])).drop(taken[docs.columns.index("text")])
+    schema = StructType([*rows.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    found = rows.mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model)), schema)
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(
+        *(F.col("text" if name == "text" else taken[k]).alias(name) for k, name in enumerate(docs.columns))
+    )

@@ -103,6 +103,15 @@ def test_scripts_with_many_letters_are_told_apart(spark):
     assert {r.doc_id: r.lang_pred for r in got} == {d: lang for d, _, lang, *_ in rows if d % 4 == 2}
 
 
+def test_only_texts_without_letters_are_dropped(spark):
+    rows = [(1, "\U0001f600 12", "en"), (2, "\U00020000", None), (3, None, "en"), (None, "plain words", None), (4, "- 7", "en"), (5, "more words", "en"), (5, "!", None)]
+    docs = spark.createDataFrame([(*r, "s", 1) for r in rows], SCHEMA)
+    for labelled in (docs, docs.where("lang IS NULL")):
+        left = languages.drop_unidentified(docs, labelled)
+        assert left.columns == docs.columns
+        assert sorted((r.doc_id or 0, r.text, r.source) for r in left.collect()) == [(0, "plain words", "s"), (2, "\U00020000", "s"), (5, "more words", "s")]
+
+
 def test_held_out_language_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = F.col("doc_id") % 4 == 2
