@@ -4,7 +4,8 @@ Each template is reduced to winnowed fingerprints: of every few neighbouring
 word runs, the one with the smallest hash.  An inverted index maps fingerprints
 to their places in the templates.  A text that shares a run of five words with
 a template always shares a fingerprint, which also tells where the template
-would begin.  There, words of text and template are aligned within a narrow
+would begin.  Short notices are looked for by every run of two words, as one
+changed word can spoil all longer runs.  Punctuation around words is ignored.  There, words of text and template are aligned within a narrow
 band, which tolerates changed, missing and added words, and gives the share of
 the template that matched and its span in the text.
 """
@@ -24,6 +25,8 @@ RUN_WORDS = 3
 WINDOW = 3
 BAND = 8
 LEAST_COVERAGE = 0.7
+#: Templates of up to so many words are looked for by all their runs of two words.
+SHORT = 16
 
 #: Public licence notices and texts, by SPDX identifier.
 TEMPLATES = {
@@ -64,6 +67,12 @@ TEMPLATES = {
 }
 
 
+def word_pairs(words: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of two words."""
+    first, second = numbered_keys(2, 9)
+    return mix64(words[:-1] * first + words[1:] * second)
+
+
 def fingerprints(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Winnowed hashes of word runs and the position of each run's first word."""
     if len(words) < RUN_WORDS:
@@ -99,18 +108,19 @@ def align(text: np.ndarray, template: np.ndarray, start: int, band: int) -> tupl
 def _scan(shared):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, texts = shared.value
-        templates = split_words(pa.array(texts))
+        templates = split_words(pa.array(texts), trim=True)
         cut = [templates.hashes[a:b] for a, b in zip(templates.bounds[:-1], templates.bounds[1:])]
         index: dict[int, list[tuple[int, int]]] = {}
         for k, words in enumerate(cut):
-            for value, at in zip(*fingerprints(words)):
+            pairs = word_pairs(words)
+            for value, at in zip(pairs, range(len(pairs))) if len(words) <= SHORT else zip(*fingerprints(words)):
                 index.setdefault(int(value), []).append((k, int(at)))
         keys = np.array(sorted(index), dtype=np.uint64)
         for batch in text_slices(batches, "text", 4 << 20):
-            words = split_words(batch["text"])
-            values, places = fingerprints(words.hashes)
-            hit = np.isin(values, keys)
-            values, places = values[hit], places[hit]
+            words = split_words(batch["text"], trim=True)
+            pairs, (values, places) = word_pairs(words.hashes), fingerprints(words.hashes)
+            hit, paired = np.isin(values, keys), np.flatnonzero(np.isin(pairs, keys))
+            values, places = np.append(values[hit], pairs[paired]), np.append(places[hit], paired)
             starts: dict[tuple[int, int], set[int]] = {}
             for value, at, row in zip(values.tolist(), places.tolist(), (np.searchsorted(words.bounds, places, side="right") - 1).tolist()):
                 for k, offset in index[value]:

@@ -8,6 +8,7 @@ array passes per batch, not a Python call per word.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ WHITE = b" \t\n\x0b\x0c\r"
 
 _IS_WHITE = np.zeros(256, dtype=bool)
 _IS_WHITE[list(WHITE)] = True
+_IS_MARK = np.zeros(256, dtype=bool)
+_IS_MARK[list(string.punctuation.encode())] = True
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -68,8 +71,12 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
 
-def split_words(column: pa.Array) -> Words:
-    """Split and hash every word of a text column (null texts have no words)."""
+def split_words(column: pa.Array, trim: bool = False) -> Words:
+    """Split and hash every word of a text column (null texts have no words).
+
+    With ``trim``, ASCII punctuation at a word's edges doesn't count for its hash,
+    and words of nothing else are left out; the spans keep it.
+    """
     data, text_starts = text_bytes(column)
     if not len(column):
         none = np.zeros(0, dtype=np.int64)
@@ -77,9 +84,16 @@ def split_words(column: pa.Array) -> Words:
     inside = np.concatenate(([False], ~_IS_WHITE[data]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[0::2], edges[1::2]
+    hashed = starts
     lengths = ends - starts
+    if trim and len(starts):
+        core = np.flatnonzero(inside[1:] & ~_IS_MARK[data])
+        a, b = np.searchsorted(core, starts), np.searchsorted(core, ends)
+        kept = a < b
+        starts, ends, hashed = starts[kept], ends[kept], core[a[kept]]
+        lengths = core[b[kept] - 1] + 1 - hashed
     if len(starts):
-        letters = np.flatnonzero(inside[1:])
+        letters = np.repeat(hashed - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
         place = np.arange(len(letters)) - np.repeat(first, lengths)
         values = _BYTE_KEYS[data[letters]] * numbered_keys(int(lengths.max()), 1)[place]

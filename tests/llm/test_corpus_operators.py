@@ -177,6 +177,16 @@ def test_licences(spark):
     assert texts[4][long.start : long.end] == changed and 0.9 < long.coverage < 1
 
 
+def named_licences(spark, texts):
+    rows = licenses.find_licenses(spark.createDataFrame([(k, t, None, None, 0) for k, t in enumerate(texts)], SCHEMA)).collect()
+    return [[r.license for r in sorted(rows, key=lambda r: r.start) if r.doc_id == k] for k in range(len(texts))]
+
+
+def test_short_notices_with_a_changed_word(spark):
+    texts = ["Released under an MIT License.", "released under the MIT License", "(Released under the MIT License!)", "# Published under the MIT License", "Released under the MIT, License"]
+    assert named_licences(spark, texts) == [["MIT"]] * 5
+
+
 def test_token_counts_match_best_segmentation(docs):
     vocabulary = token_counts.read_vocabulary(os.path.join(FOLDER, "piece_bpe_32k.model"))
 
