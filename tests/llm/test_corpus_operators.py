@@ -182,6 +182,15 @@ def named_licences(spark, texts):
     return [[r.license for r in sorted(rows, key=lambda r: r.start) if r.doc_id == k] for k in range(len(texts))]
 
 
+def test_related_licences_keep_their_names(spark):
+    """Every notice and whole text gets its own name; relatives that aren't listed get none."""
+    listed = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
+    assert named_licences(spark, [f"Some words. {text} More words." for _, text in listed]) == [[name] for name, _ in listed]
+    unlisted = ["Released under the BSD License.", "Licensed under CC BY-SA 3.0.", "Licensed under the Apache License, Version 1.1."]
+    start = licenses.TEMPLATES["BSD-3-Clause"][0].split("1.")[0]  # says nothing about the clauses
+    assert named_licences(spark, [*unlisted, start]) == [[]] * 4
+
+
 def test_short_notices_with_a_changed_word(spark):
     texts = ["Released under an MIT License.", "released under the MIT License", "(Released under the MIT License!)", "# Published under the MIT License", "Released under the MIT, License"]
     assert named_licences(spark, texts) == [["MIT"]] * 5
