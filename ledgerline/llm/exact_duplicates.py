@@ -70,13 +70,23 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
+def drop_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row of each id and text, ignoring the case of A-Z; all columns stay, and so do rows without an id."""
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():  # the usual case, which needs no shuffle of texts
+        return docs
+    again = docs.join(repeated, "doc_id", "left_semi").select(docs.columns)
+    single = again.withColumn("_same", normalised_text(F.col("text"))).dropDuplicates(["doc_id", "_same"])
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(single.select(docs.columns))
+
+
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text no row with a larger id repeats; all columns stay.
+    """One row of each text of ``docs``, that with the largest id; all columns stay.
 
     Rows without an id stay only where no other row has their text.
     """
     dropped = exact_duplicates(docs).where("NOT kept").select("doc_id")
-    named = docs.where("doc_id IS NOT NULL").join(dropped.where("doc_id IS NOT NULL"), "doc_id", "left_anti")
+    named = drop_repeated_rows(docs.where("doc_id IS NOT NULL")).join(dropped.where("doc_id IS NOT NULL"), "doc_id", "left_anti")
     nameless = docs.where("doc_id IS NULL")
     if nameless.isEmpty():
         return named.select(docs.columns)

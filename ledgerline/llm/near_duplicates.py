@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.exact_duplicates import drop_repeated_rows
 from ledgerline.llm.words import mix64, numbered_keys, split_words, text_slices
 from ledgerline.session import materialize
 
@@ -279,7 +280,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates (the smallest id); all columns stay.
 
-    Documents without words, and rows without an id, stay.
+    Documents without words, and rows without an id, stay.  Rows repeated with
+    one id and text count once.
     """
     dropped = near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return drop_repeated_rows(docs).join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -47,7 +47,7 @@ def test_dropping_exact_duplicates_keeps_rows_whole(spark):
     left = drop_exact_duplicates(docs)
     assert left.columns == docs.columns
     assert sorted((r.doc_id or 0, (r.text or "")[:9]) for r in left.collect()) == [
-        (0, "only here"), (3, "red  fox"), (5, ""), (6, "É"), (7, "é"), (7, "é"), (8, "RED FOX"), (9, " "), (11, "X" * 9),
+        (0, "only here"), (3, "red  fox"), (5, ""), (6, "É"), (7, "é"), (8, "RED FOX"), (9, " "), (11, "X" * 9),
     ]
 
 
@@ -113,6 +113,12 @@ def test_operators_accept_empty_tables_and_repeated_rows(spark):
     assert sorted(map(tuple, again.collect()), key=str) == [(1, 2, 1, True), (1, 2, 1, True), (None, 1, None, True), (None, 2, 1, False)]
 
 
+def test_rows_delivered_twice_stay_once(spark):
+    docs = documents(spark, [(1, "a b c d e f"), (1, "a b c d e f"), (1, "A b c d e f"), (2, "other words"), (3, "")])
+    for drop in (drop_exact_duplicates, drop_near_duplicates):
+        assert sorted(r.doc_id for r in drop(docs).collect()) == [1, 2, 3]
+
+
 def vector_groups(rows, threshold):
     """Links and components of (vec_id, vector, label) rows by comparing all pairs in double precision."""
     good = [(k, np.array(v, dtype=np.float64)) for k, (_, v, label) in enumerate(rows) if label is not None and v and None not in v and np.isfinite(v).all() and np.any(v)]
