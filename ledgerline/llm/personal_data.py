@@ -2,7 +2,8 @@
 
 The patterns find e-mail addresses, IPv4 addresses, card and phone numbers in
 their usual form, and what they find always stands.  A semi-Markov conditional
-random field then reads the tokens around remaining digits and at-signs.  It
+random field then reads the tokens around remaining digits, at-signs and the
+word "at" before a host.  It
 scores whole segments, by the shape of their digit groups, check digits,
 separators and neighbouring words, and dynamic programming over segments of up
 to ``LONGEST`` tokens chooses borders and kinds together.
@@ -42,7 +43,12 @@ DIGIT = re.compile(r"[0-9]")
 TOKEN = re.compile(r"[0-9]++(?![^\W\d_])|[^\W_]+|[^\s]")
 
 MARKED = re.compile(r"[0-9]+|@")
-#: Characters read on either side of a digit or at-sign.
+#: "at" or "@", in brackets or not, and a host whose parts are joined by "." or "dot"; no host starts with an article ("at the dot").
+HOST = re.compile(
+    r"(?:@|[aA][tT](?<![^\W_]..)(?![^\W_])\s?[\])}>]?)\s*(?!(?:the|an?|this|that|each|every)\s)[A-Za-z0-9-]++"
+    r"(?:(?:\.|\s*[\[({<]?\s?[dD][oO][tT](?<![^\W_]...)(?![^\W_])\s?[\])}>]?\s*)[A-Za-z0-9-]+)+"
+)
+#: Characters read on either side of a digit, at-sign or spelt-out address.
 REACH = 40
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -94,6 +100,9 @@ def segment_features(tokens: list[str], start: int, end: int) -> list[str]:
         f"host {host and ('.' in inside or 'dot' in lower)} at-sign {'@' in inside}",
         f"ends {_kind(inside[0])} {_kind(inside[-1])}",
     ]
+    if host:  # the order of names and joints, each run of names with the same joint once
+        order = "".join("@" if t == "@" or t.lower() == "at" else "." if t == "." or t.lower() == "dot" else "w" if t.isalnum() else "" for t in inside)
+        features.append("order " + re.sub(r"w(?:\.w)+", "w.w", order))
     if len(digits) >= 14:
         features.append(f"check digit {luhn(digits)}")
     if len(groups) == 4:
@@ -157,15 +166,19 @@ class SemiMarkovField:
 
 
 def _windows(text: str) -> Iterator[list[re.Match]]:
-    """Runs of tokens around digits and at-signs, with up to ``CONTEXT`` tokens on either side."""
-    upto = 0
+    """Runs of tokens around digits, at-signs and hosts, with up to ``CONTEXT`` tokens on either side."""
     marks = [(m.start(), m.end()) for m in MARKED.finditer(text)]
-    while marks[upto:]:
-        first = upto
-        while upto + 1 < len(marks) and marks[upto + 1][0] - marks[upto][1] <= REACH:
-            upto += 1
-        start, end = marks[first][0], marks[upto][1]
+    for m in HOST.finditer(text):
+        name = text[max(0, m.start() - REACH) : m.start()].rstrip(" [({<").rstrip(LOCAL_PART)
+        marks.append((max(0, m.start() - REACH) + len(name), m.end()))
+    marks.sort()
+    upto = 0
+    while upto < len(marks):
+        start, end = marks[upto]
         upto += 1
+        while upto < len(marks) and marks[upto][0] - end <= REACH:
+            end = max(end, marks[upto][1])
+            upto += 1
         tokens = list(TOKEN.finditer(text, max(0, start - REACH), min(len(text), end + REACH)))
         before = sum(t.end() <= start for t in tokens)
         after = sum(t.start() >= end for t in tokens)
@@ -192,8 +205,11 @@ def learn_model(texts: list[str]) -> SemiMarkovField:
     examples = []
     pick = random.Random(1)
     for text in texts:
-        for start, kind, end in pattern_spans(text)[:4]:
-            left, right = text[max(0, start - 40) : start], text[end : end + 40]
+        spans = pattern_spans(text)
+        for start, kind, end in spans[:4]:
+            # the context ends at other data, which would count as none here
+            left = text[max([start - 40, 0, *(b for _, _, b in spans if b <= start)]) : start]
+            right = text[end : min([end + 40, *(a for a, _, _ in spans if a >= end)])]
             for form in [text[start:end], *_rewritten(kind, text[start:end])]:
                 whole = left + form + right
                 tokens = list(TOKEN.finditer(whole))
@@ -219,7 +235,7 @@ def all_spans(text: str, base: list[Span], model: SemiMarkovField) -> list[Span]
             else:
                 parts[-1].append(token)
         for part in parts:
-            if any(t[0] == "@" or t[0].isdigit() for t in part):
+            if any(t[0] in ("@", "at", "At", "AT") or t[0].isdigit() for t in part):
                 added += [(part[a].start(), kind, part[b - 1].end()) for a, kind, b in model.decode([t[0] for t in part])]
     return sorted(set(base) | set(added))
 
@@ -236,7 +252,7 @@ def _find(shared):
         for batch in text_slices(batches, "text", 8 << 20):
             rows = []
             for text in batch["text"].to_pylist():
-                if not text or ("@" not in text and not DIGIT.search(text)):
+                if not text or ("@" not in text and not DIGIT.search(text) and not HOST.search(text)):
                     rows.append((0, 0, 0, 0, "", ""))
                     continue
                 base = pattern_spans(text)

@@ -166,6 +166,17 @@ def test_personal_data(spark):
     assert got[902].spans == "phone:5:17" and got[902].base_spans == ""
 
 
+def test_spelt_out_addresses_in_texts_without_digits(spark):
+    # made-up addresses
+    forms = ["jane at example dot org", "jane (at) example.org", "jane[at]example[dot]org", "jane @ example.org"]
+    plain = ["We met at noon. Dot was late at the house.", "Look at the dot on the map at home"]
+    texts = [f"You can write to {form} about the garden" for form in forms] + plain
+    more = [f"reach me at {a}{b}.x@site.example.com or {a}{b}@example.org about the {b} house" for a in "klmnopqr" for b in ("ann", "bob", "eve", "joe")]
+    rows = spark.createDataFrame([(k, t, None, None, 0) for k, t in enumerate(texts + more)], SCHEMA)
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(rows).collect()}
+    assert [got[k] for k in range(len(texts))] == [f"email:17:{17 + len(form)}" for form in forms] + ["", ""]
+
+
 def test_licences(spark):
     mit = licenses.TEMPLATES["MIT"][1]
     changed = re.sub("free of charge", "free of any charge", mit).replace("sublicense, ", "")
