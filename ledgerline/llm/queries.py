@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import language_model, languages, licenses, mixing, packing, personal_data, token_counts
+from ledgerline.llm import inner_products, language_model, languages, licenses, mixing, packing, personal_data, token_alignment, token_counts, vector_codes
 from ledgerline.llm import exact_duplicates as exact
 from ledgerline.llm import near_duplicates as near
 from ledgerline.llm import vector_duplicates as vectors
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 MIX_WEIGHTS = [5, 2, 1]
 
 
@@ -25,6 +26,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label with cosine 0.93 or more."""
     return vectors.near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold=0.93)
@@ -84,3 +89,20 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence texts and notices in the documents, with coverage and span."""
     return licenses.find_licenses(documents(spark, data_dir))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut each document, and how usual their id pairs are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(documents(spark, data_dir), os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECES_FILE))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as eight codes of two hexadecimal digits each, with the squared error."""
+    coded = vector_codes.compress_vectors(embeddings(spark, data_dir))
+    return coded.withColumn("codes", F.expr("concat_ws('', transform(codes, c -> lpad(lower(hex(c)), 2, '0')))")).withColumnRenamed("codes", "code")
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    return inner_products.top_inner_products(embeddings(spark, data_dir), F.col("vec_id") % 50 == 0)
