@@ -18,7 +18,6 @@ from ledgerline.llm import vector_duplicates as vectors
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"
-BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 MIX_WEIGHTS = [5, 2, 1]
 
 
@@ -94,7 +93,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a byte-level and a piece vocabulary cut each document, and how usual their id pairs are."""
     folder = os.environ["TOKENIZER_DIR"]
-    return token_alignment.align_tokens(documents(spark, data_dir), os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECES_FILE))
+    return token_alignment.align_tokens(documents(spark, data_dir), os.path.join(folder, RANKS_FILE), os.path.join(folder, PIECES_FILE))
 
 
 def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

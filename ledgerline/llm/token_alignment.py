@@ -15,23 +15,22 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.tokens import WordEncoder
 from ledgerline.llm.words import text_slices
 from ledgerline.session import materialize
 
 SPACE = "▁"
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-#: A worker forgets what it knows when it has seen this many distinct words (about 100 MB); longer ones are not kept.
+#: A worker forgets what it knows when it has seen more distinct words (about 100 MB); longer words are not kept.
 REMEMBERED_WORDS = 150_000
 LONGEST_REMEMBERED = 64
 #: Up to this many id pairs are sent to every worker (about 50 MB); more are joined by shuffling.
@@ -39,42 +38,40 @@ MOST_SENT_PAIRS = 1_000_000
 ID_BITS = 24
 
 
-def shared_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
-    """The groups of two token sequences, given by the byte at which each token ends.
+def flat(token_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All lists in one, and where each begins (with the end of the last)."""
+    starts = np.concatenate(([0], np.cumsum(np.fromiter(map(len, token_lists), dtype=np.int64, count=len(token_lists)))))
+    return np.fromiter(chain.from_iterable(token_lists), dtype=np.int64, count=starts[-1]), starts
 
-    Both end at the same byte.  A group is ``(a0, a1, b0, b1)``: tokens ``a0``
-    to ``a1 - 1`` of the first cover what ``b0`` to ``b1 - 1`` of the second do.
+
+def shared_cuts(a: np.ndarray, b: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which tokens of ``a`` end where one of ``b`` ends; both are given by the byte after each token.
+
+    ``known`` are places in ``a`` whose ends are shared, the last one among them.
+    The stretch before each of these is searched outwards from its middle for a
+    shared end and divided there, until no stretch has one.  All stretches of
+    one size are searched at the same time.
     """
-    groups, waiting = [], [(0, len(a), 0, len(b))]
-    while waiting:
-        a0, a1, b0, b1 = waiting.pop()
-        middle = (a0 + a1 - 1) // 2
-        # ends of inner tokens, outwards from the middle
-        for step in range(a1 - a0):
-            k = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if a0 <= k < a1 - 1:
-                j = bisect_left(b, a[k], b0, b1)
-                if b[j] == a[k]:
-                    waiting += [(k + 1, a1, j + 1, b1), (a0, k + 1, b0, j + 1)]
-                    break
-        else:
-            groups.append((a0, a1, b0, b1))
-    return groups
-
-
-def overlaps(a: list[int], b: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """Every two tokens of a group that share a byte."""
-    i, a1, j, b1 = group
-    while i < a1 and j < b1:
-        yield i, j
-        i, j = i + (a[i] <= b[j]), j + (b[j] <= a[i])
-
-
-def byte_letters() -> dict[str, int]:
-    """The letters in which byte-level vocabularies write bytes: printable ones as themselves, others from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    shared = np.zeros(len(a), dtype=bool)
+    shared[known] = True
+    low, high = np.concatenate(([0], known[:-1] + 1)), known  # inner ends of a stretch: low to high - 1
+    while len(low):
+        found = np.full(len(low), -1)
+        searched, step = np.flatnonzero(low < high), 0
+        while len(searched):
+            away = (step + 1) // 2
+            at = (low[searched] + high[searched]) // 2 + (away if step % 2 else -away)
+            inner = np.flatnonzero((at >= low[searched]) & (at < high[searched]))
+            ends = a[at[inner]]
+            hit = inner[b[np.searchsorted(b, ends)] == ends]
+            found[searched[hit]] = at[hit]
+            step += 1
+            searched = searched[(found[searched] < 0) & (step <= high[searched] - low[searched])]
+        split = found >= 0
+        cut = found[split]
+        shared[cut] = True
+        low, high = np.concatenate((low[split], cut + 1)), np.concatenate((cut, high[split]))
+    return shared
 
 
 class AlignedWords(dict):
@@ -84,43 +81,62 @@ class AlignedWords(dict):
     and the numbers of tokens.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes):
+    def __init__(self, ranks: str, pieces: bytes):
         super().__init__()
-        self.a = tokenizers.Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True  # their names in a text are plain text
+        self.a = WordEncoder(ranks).encoding
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        letters = byte_letters()
-        special = {i: t.content for i, t in self.a.get_added_tokens_decoder().items()}
-        self.a_bytes = {i: special[i].encode() if i in special else bytes(letters[c] for c in token) for token, i in self.a.get_vocab().items()}
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace(SPACE, " ").encode() for i, x in enumerate(names)]
         self.cut_at_spaces = not any(SPACE in x.lstrip(SPACE) for x in names)
-
-    def align(self, text: str) -> tuple[str, bytes, int, int] | None:
-        a, b = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == (" " + text).encode():
-            return None
-        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        groups = shared_groups(a_ends, b_ends)
-        links = [a[i] << ID_BITS | b[j] for group in groups for i, j in overlaps(a_ends, b_ends, group)]
-        named = (",".join(map(str, a[a0:a1])) + "|" + ",".join(map(str, b[b0:b1])) for a0, a1, b0, b1 in groups)
-        return ";".join(named), np.array(links, dtype=np.int64).tobytes(), len(a), len(b)
-
-    def __missing__(self, word: str) -> tuple[str, bytes, int, int] | None:
-        found = self.align(word)
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-    def text(self, text: str | None) -> list[tuple[str, bytes, int, int]]:
-        """The alignments of a text's words in order; none if it is empty or its bytes aren't kept."""
-        if not text:
-            return []
-        found = [self[word] for word in (BETWEEN_WORDS.split(text) if self.cut_at_spaces else [text])]
-        return [] if None in found else found
+        self.a_length = np.array([len(self.a.decode_single_token_bytes(i)) for i in range(self.a.max_token_value)])
+        self.b_length = np.array(list(map(len, self.b_bytes)))
+        # an id and what follows it: another of its group, or the group's end on its side
+        self.named = [f"{i}{mark}" for n, marks in ((len(self.a_length), ",|"), (len(names), ",;")) for mark in marks for i in range(n)]
+
+    def learn(self, words: list[str]) -> None:
+        """Align words not seen before, all at once."""
+        b_lists = self.b.encode(words, num_threads=1)
+        kept = [b"".join([self.b_bytes[i] for i in ids]) == b" " + w.encode() for w, ids in zip(words, b_lists)]
+        self.update((w, None) for w, k in zip(words, kept) if not k)
+        words, b_lists = [w for w, k in zip(words, kept) if k], [ids for ids, k in zip(b_lists, kept) if k]
+        if not words:
+            return
+        a, a_starts = flat([self.a.encode_ordinary(" " + w) for w in words])
+        b, b_starts = flat(b_lists)
+        a_ends, b_ends = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
+        cuts = np.flatnonzero(shared_cuts(a_ends, b_ends, a_starts[1:] - 1))
+        b_cuts = np.searchsorted(b_ends, a_ends[cuts])
+        # ids as text: those of the first vocabulary, then of the second, group by group
+        n_a, n_b = len(self.a_length), len(self.b_length)
+        a_names, b_names = a.copy(), b + 2 * n_a
+        a_names[cuts] += n_a
+        b_names[b_cuts] += n_b
+        a_group, b_group = np.searchsorted(cuts, np.arange(len(a))), np.searchsorted(b_cuts, np.arange(len(b)))
+        text = np.empty(len(a) + len(b), dtype=np.int64)
+        text[np.arange(len(a)) + np.concatenate(([0], b_cuts + 1))[a_group]] = a_names
+        text[np.arange(len(b)) + cuts[b_group] + 1] = b_names
+        names = [self.named[k] for k in text.tolist()]
+        # between two neighbouring ends of either side lies one token of each
+        ends = np.union1d(a_ends, b_ends)
+        links = (a[np.searchsorted(a_ends, ends)] << ID_BITS | b[np.searchsorted(b_ends, ends)]).tobytes()
+        link_starts = np.concatenate(([0], np.searchsorted(ends, a_ends[a_starts[1:] - 1]) + 1)) * 8
+        starts = (a_starts + b_starts).tolist()
+        counts = zip(np.diff(a_starts).tolist(), np.diff(b_starts).tolist())
+        at = link_starts.tolist()
+        for k, (word, (in_a, in_b)) in enumerate(zip(words, counts)):
+            self[word] = "".join(names[starts[k] : starts[k + 1]]), links[at[k] : at[k + 1]], in_a, in_b
+
+    def texts(self, texts: list[str | None]) -> Iterator[list[tuple[str, bytes, int, int]]]:
+        """The alignments of each text's words in order; none if it is empty or its bytes aren't kept."""
+        split = [(BETWEEN_WORDS.split(text) if self.cut_at_spaces else [text]) if text else [] for text in texts]
+        self.learn(list(dict.fromkeys(w for words in split for w in words if w not in self)))
+        for words in split:
+            found = [self[w] for w in words]
+            yield [] if None in found else found
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        for word in {w for words in split for w in words if len(w) > LONGEST_REMEMBERED}:
+            self.pop(word, None)
 
 
 _aligned: dict[str, AlignedWords] = {}
@@ -142,9 +158,8 @@ def _align(vocabularies, name: str, with_groups: bool):
         words = _shared_words(vocabularies, name)
         for batch in text_slices(batches, "text"):
             rows, pairs, times = [], [], []
-            for text in batch["text"].to_pylist():
-                parts = words.text(text)
-                groups = ";".join([p[0] for p in parts])
+            for parts in words.texts(batch["text"].to_pylist()):
+                groups = "".join([p[0] for p in parts])[:-1]
                 links = np.frombuffer(b"".join([p[1] for p in parts]), dtype=np.int64)
                 distinct, n = np.unique(links, return_counts=True)
                 pairs.append(distinct)
@@ -162,12 +177,11 @@ def _align(vocabularies, name: str, with_groups: bool):
     return align
 
 
-def align_tokens(docs: DataFrame, byte_level_file: str, pieces_file: str, with_groups: bool = False) -> DataFrame:
+def align_tokens(docs: DataFrame, ranks_file: str, pieces_file: str, with_groups: bool = False) -> DataFrame:
     """How two vocabularies cut each text, and how usual their id pairs are in all texts.
 
     ``docs`` needs ``doc_id`` (whole numbers) and ``text``; other columns are
-    ignored.  The first vocabulary is a byte-level one of the ``tokenizers``
-    library, the second a ``sentencepiece`` model with byte fallback that puts a
+    ignored.  The first vocabulary is a byte-level one, given as a rank file, the second a ``sentencepiece`` model with byte fallback that puts a
     space before a text; the first gets that space too.  Both files are read
     where this is called.  Special tokens are neither added nor recognised.
 
@@ -182,7 +196,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, pieces_file: str, with_g
     texts for its groups and their digest.  Repeated rows and null ids count like any other.
     """
     spark = docs.sparkSession
-    with open(byte_level_file, encoding="utf-8") as a, open(pieces_file, "rb") as b:
+    with open(ranks_file) as a, open(pieces_file, "rb") as b:
         files = a.read(), b.read()
     name = hashlib.sha256(files[0].encode() + files[1]).hexdigest()
     vocabularies = spark.sparkContext.broadcast(files)

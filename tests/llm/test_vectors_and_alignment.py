@@ -16,9 +16,10 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import queries
 from ledgerline.llm.inner_products import Bucket, top_inner_products
-from ledgerline.llm.token_alignment import align_tokens, overlaps, shared_groups
+from ledgerline.llm.token_alignment import align_tokens, shared_cuts
 from ledgerline.llm.vector_codes import compress_vectors
 
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"  # the vocabulary of the rank file, for another library
 VECTORS = "vec_id long, embedding array<float>, label int, vector string, codes int, length double"
 
 
@@ -109,17 +110,14 @@ def test_components_never_hide_a_near_vector():
         assert near <= set(bucket.near(q, 0.97).tolist())
 
 
-def test_groups_are_the_stretches_between_shared_ends():
+def test_cuts_are_the_ends_that_both_sides_share():
     draw = np.random.default_rng(5)
     for _ in range(300):
-        length = int(draw.integers(1, 40))
-        a, b = (sorted({length, *draw.integers(1, length + 1, size=draw.integers(0, 20)).tolist()}) for _ in range(2))
-        groups = shared_groups(a, b)
-        assert [a[g[1] - 1] for g in groups] == sorted(set(a) & set(b)) == [b[g[3] - 1] for g in groups]
-        spans = lambda ends: list(zip([0, *ends], ends))
-        touching = {(i, j) for i, (s, e) in enumerate(spans(a)) for j, (t, f) in enumerate(spans(b)) if max(s, t) < min(e, f)}
-        links = [x for g in groups for x in overlaps(a, b, g)]
-        assert set(links) == touching and len(links) == len(touching)
+        lengths = draw.integers(1, 40, size=draw.integers(1, 4))
+        ends = lengths.cumsum()
+        a, b = (np.unique(np.concatenate((ends, draw.integers(1, ends[-1] + 1, size=draw.integers(0, 40))))) for _ in range(2))
+        found = shared_cuts(a, b, np.searchsorted(a, ends))
+        assert a[found].tolist() == sorted(set(a.tolist()) & set(b.tolist()))
 
 
 # made-up texts with odd spaces, names of special tokens, several scripts, and copies
@@ -165,8 +163,8 @@ def plain_alignment(texts: list[str | None], a_file: str, b_file: str) -> list[t
 
 def test_alignment_equals_whole_texts_byte_by_byte(spark):
     folder = os.environ["TOKENIZER_DIR"]
-    files = os.path.join(folder, queries.BYTE_LEVEL_FILE), os.path.join(folder, queries.PIECES_FILE)
+    ranks, pieces = os.path.join(folder, queries.RANKS_FILE), os.path.join(folder, queries.PIECES_FILE)
     docs = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(TEXTS)], "doc_id long, text string, row string, pairs int")
-    got = {r.doc_id: tuple(r)[1:] for r in align_tokens(docs.repartition(3), *files, with_groups=True).collect()}
-    assert got == dict(enumerate(plain_alignment(TEXTS, *files)))
-    assert align_tokens(docs.limit(0), *files).count() == 0
+    got = {r.doc_id: tuple(r)[1:] for r in align_tokens(docs.repartition(3), ranks, pieces, with_groups=True).collect()}
+    assert got == dict(enumerate(plain_alignment(TEXTS, os.path.join(folder, BYTE_LEVEL_FILE), pieces)))
+    assert align_tokens(docs.limit(0), ranks, pieces).count() == 0
