@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.whole_vectors import lists, matrix, padded, whole_vectors
+from ledgerline.llm.whole_vectors import matrix, packed, padded, whole_vectors
 from ledgerline.session import scratch_path
 
 #: Components worked on at a time, whatever the length of the vectors.
 COMPONENTS_AT_ONCE = 1 << 21
+COLUMNS = ["vec_id", "label", "vector", "codes", "errors", "sums"]
+SUMS = pa.list_(pa.int64())
 
 
 @dataclass
@@ -69,7 +71,7 @@ def reassign(parts: np.ndarray, entries: np.ndarray, moved: np.ndarray, codes: n
         codes[settled[better]], errors[settled[better]] = nearest[better], distance[better]
 
 
-def _round(books: Codebooks):
+def _round(books: Codebooks, first: bool):
     """One pass over the rows; a last row of each task holds the sums and counts that move the entries."""
     n_parts, n_entries, width = books.entries.shape
     entries = books.entries.astype(np.float64)
@@ -77,27 +79,34 @@ def _round(books: Codebooks):
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((n_parts, n_entries, width + 1), dtype=np.int64)
         for whole in batches:
-            schema = whole.schema
             for start in range(0, whole.num_rows, step := max(1, COMPONENTS_AT_ONCE // (n_parts * width))):
                 batch = whole.slice(start, step)
                 n = batch.num_rows
-                vectors = matrix(batch["vector"]).astype(np.float64).reshape(n, n_parts, width)
-                codes = matrix(batch["codes"]).astype(np.int64)
-                errors = matrix(batch["errors"]).astype(np.int64)
+                stored = matrix(batch["vector"]).astype(np.int32)
+                vectors = stored.astype(np.float64).reshape(n, n_parts, width)
+                codes = np.zeros((n, n_parts), dtype=np.int32) if first else matrix(batch["codes"]).copy()
+                errors = np.zeros((n, n_parts), dtype=np.int64) if first else matrix(batch["errors"], np.int64).copy()
                 for p in range(n_parts):
                     reassign(vectors[:, p], entries[p], books.moved[p], codes[:, p], errors[:, p])
                     holds = (codes[:, p][:, None] == np.arange(n_entries)).astype(np.float64)
                     sums[p, :, :width] += (holds.T @ vectors[:, p]).astype(np.int64)
                     sums[p, :, width] += holds.sum(axis=0).astype(np.int64)
-                new = {"codes": lists(codes.astype(np.int32)), "errors": lists(errors), "sums": pa.nulls(n, pa.list_(pa.int64()))}
-                yield pa.RecordBatch.from_arrays([new[f.name].cast(f.type) if f.name in new else batch[f.name] for f in schema], schema=schema)
+                columns = [batch["vec_id"], batch["label"], packed(stored), packed(codes), packed(errors), pa.nulls(n, SUMS)]
+                yield pa.RecordBatch.from_arrays(columns, names=COLUMNS)
         if sums.any():
-            last = [lists(sums.reshape(1, -1)).cast(f.type) if f.name == "sums" else pa.nulls(1, f.type) for f in schema]
-            yield pa.RecordBatch.from_arrays(last, schema=schema)
+            nothing = [pa.nulls(1, kind) for kind in (whole["vec_id"].type, whole["label"].type, *[pa.binary()] * 3)]
+            yield pa.RecordBatch.from_arrays([*nothing, pa.array([sums.ravel()], type=SUMS)], names=COLUMNS)
 
     return assign
 
 
+def _results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes, errors = matrix(batch["codes"]), matrix(batch["errors"], np.int64)
+        columns = [batch["vec_id"], batch["label"], pa.array(list(codes), type=pa.list_(pa.int32())), pa.array(errors.sum(axis=1), type=pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "label", "codes", "error"])
+
+
 def compress_vectors(vectors: DataFrame, n_parts: int = 8, n_entries: int = 16, rounds: int = 6, scale: int = 4096) -> DataFrame:
     """A code for each vector, and how far the codes are from the vectors.
 
@@ -122,14 +131,14 @@ def compress_vectors(vectors: DataFrame, n_parts: int = 8, n_entries: int = 16,
     first = [r.vector for r in rows.orderBy(F.asc_nulls_last("vec_id"), "vector").limit(n_entries).collect()]
     entries = np.array(first, dtype=np.int64).reshape(len(first), n_parts, -1 if first else 1).transpose(1, 0, 2)
     books = Codebooks(entries, np.ones(entries.shape[:2], dtype=bool))
-    zeros = lambda kind: F.expr(f"array_repeat({kind}(0), {n_parts})")
-    state = rows.select("*", zeros("int").alias("codes"), zeros("bigint").alias("errors"), F.lit(None).cast("array<bigint>").alias("sums"))
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in state.schema])  # all may be null
+    kept = [T.StructField(c, rows.schema[c].dataType) for c in ("vec_id", "label")]
+    schema = T.StructType(kept + T.StructType.fromDDL("vector binary, codes binary, errors binary, sums array<bigint>").fields)
+    state = rows
     # each round reads one folder and replaces the other, so two copies of the rows exist at most
     folder = scratch_path(spark, "vector-codes")
     for k in range(rounds + 1):
         place = f"{folder}/{k % 2}"
-        state.mapInArrow(_round(books), schema).write.mode("overwrite").parquet(place)
+        state.mapInArrow(_round(books, k == 0), schema).write.mode("overwrite").parquet(place)
         written = spark.read.schema(schema).parquet(place)
         state = written.where("sums IS NULL")
         if k == rounds:
@@ -142,7 +151,7 @@ def compress_vectors(vectors: DataFrame, n_parts: int = 8, n_entries: int = 16,
         books = books.after(sums[..., :-1], sums[..., -1])
         if not books.moved.any():
             break
-    coded = state.select("vec_id", "label", "codes", F.expr("aggregate(errors, 0L, (sum, x) -> sum + x)").alias("error"))
+    coded = state.mapInArrow(_results, T.StructType(kept + T.StructType.fromDDL("codes array<int>, error bigint").fields))
     by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", "codes", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")

@@ -29,13 +29,17 @@ def padded(rows: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("vector", F.expr(f"concat(vector, array_repeat(0, {width} - size(vector)))"))
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    """A column of equally long lists as a matrix."""
-    values = column.flatten().to_numpy(zero_copy_only=False)
+def matrix(column: pa.Array, kind: type = np.int32) -> np.ndarray:
+    """A column of equally long lists, or of such rows as bytes, as a matrix."""
+    if pa.types.is_binary(column.type):
+        values = np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+    else:
+        values = column.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(column), -1) if len(values) else np.zeros((len(column), 0))
 
 
-def lists(rows: np.ndarray) -> pa.Array:
-    """A matrix as a column of equally long lists."""
-    n, width = rows.shape
-    return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * width, pa.array(rows.ravel()))
+def packed(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as bytes, which Spark moves and stores much faster than lists."""
+    width = rows.shape[1] * rows.itemsize
+    column = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows).tobytes())])
+    return column.cast(pa.binary())
