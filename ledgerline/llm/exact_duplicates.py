@@ -70,13 +70,22 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` has it in any letter case."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def drop_repeated_rows(docs: DataFrame) -> DataFrame:
     """One row of each id and text, ignoring the case of A-Z; all columns stay, and so do rows without an id."""
     repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():  # the usual case, which needs no shuffle of texts
         return docs
     again = docs.join(repeated, "doc_id", "left_semi").select(docs.columns)
-    single = again.withColumn("_same", normalised_text(F.col("text"))).dropDuplicates(["doc_id", "_same"])
+    same = unused_name(docs, "same")
+    single = again.withColumn(same, normalised_text(F.col("text"))).dropDuplicates(["doc_id", same])
     return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(single.select(docs.columns))
 
 
@@ -90,6 +99,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     nameless = docs.where("doc_id IS NULL")
     if nameless.isEmpty():
         return named.select(docs.columns)
-    texts = docs.where("doc_id IS NOT NULL").select(normalised_text(F.col("text")).alias("_same")).distinct()
-    alone = nameless.withColumn("_same", normalised_text(F.col("text"))).dropDuplicates(["_same"]).join(texts, "_same", "left_anti")
+    same = unused_name(docs, "same")
+    texts = docs.where("doc_id IS NOT NULL").select(normalised_text(F.col("text")).alias(same)).distinct()
+    alone = nameless.withColumn(same, normalised_text(F.col("text"))).dropDuplicates([same]).join(texts, same, "left_anti")
     return named.select(docs.columns).union(alone.select(docs.columns))

@@ -12,24 +12,26 @@ from __future__ import annotations
 
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgerline.llm.words import text_slices
+from ledgerline.session import materialize
 
 UNDETERMINED = "und"
 BLOCK = 1024
-#: Documents asked for per language, and the symbols kept of them, over all languages.
-SAMPLE_DOCUMENTS = 100
+#: Languages learnt at most, different texts of each, and the symbols kept of them, over all languages.
+MOST_LANGUAGES = 250
+SAMPLE_DOCUMENTS = 150
 SAMPLE_SYMBOLS = 160_000
 #: Symbols, the most frequent first, whose transitions are in a full table; those of all others are looked up among sorted keys.
 TABLED = 62
+PREDICTED = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("written", pa.bool_())])
 SPACE, OTHER = 0, 1  # OTHER: a letter that no sample has
 
 
@@ -100,16 +102,21 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """A model from the columns ``text`` and ``lang``; rows with a null in either teach nothing.
 
-    About ``SAMPLE_DOCUMENTS`` texts per language, drawn by a hash of the text,
-    are brought together; ``SAMPLE_SYMBOLS`` bounds what is kept of them.
+    Texts of a language are dealt by a hash into ``SAMPLE_DOCUMENTS`` cells, and
+    each cell gives the text with the smallest hash.  So every language is learnt
+    from up to that many different texts, however often one is repeated.  Where
+    there are more than ``MOST_LANGUAGES`` labels, those in the most cells are
+    learnt, then those with the most rows.  ``SAMPLE_SYMBOLS`` bounds what is kept.
     """
-    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    part = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) / float(1 << 30)
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
+    cells = known.groupBy("lang", F.pmod("hash", F.lit(SAMPLE_DOCUMENTS)).alias("cell")).agg(F.min("hash").alias("hash"), F.count(F.lit(1)).alias("n"))
+    cells = materialize(cells, "language-samples")
+    common = cells.groupBy("lang").agg(F.count(F.lit(1)).alias("cells"), F.sum("n").alias("n"))
+    taught = common.orderBy(F.desc("cells"), F.desc("n"), "lang").limit(MOST_LANGUAGES)
+    drawn = known.join(F.broadcast(cells.join(taught, "lang", "left_semi").select("lang", "hash")), ["lang", "hash"], "left_semi")
     # a window of each text, placed by its hash, so that long texts don't crowd out others
     width = 4000
-    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - width, F.lit(1)))
-    drawn = known.join(F.broadcast(counts), "lang").where(part < SAMPLE_DOCUMENTS / F.col("n"))
+    start = 1 + F.pmod("hash", F.greatest(F.length("text") - width, F.lit(1)))
     rows = drawn.select("lang", F.substring("text", start.cast("int"), F.lit(width)).alias("text")).distinct().collect()
     samples: dict[str, list[str]] = {}
     for lang, text in sorted(map(tuple, rows)):
@@ -172,35 +179,41 @@ def count_phrases(model: LanguageModel, blocks: np.ndarray, lengths: np.ndarray)
     return out
 
 
-def _predict(shared):
-    """Each batch with the columns ``lang_pred`` and ``score`` added."""
+def _language_of(shared) -> Callable[[Column], Column]:
+    """A function of a text column: ``lang_pred``, ``score`` and whether the text has a letter (``written``)."""
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def language(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            whole = pa.RecordBatch.from_arrays([column], names=["text"])
+            parts = [part for batch in text_slices(iter([whole]), "text", 4 << 20) for part in predict(batch)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], type=PREDICTED)
+
+    def predict(batch: pa.RecordBatch) -> Iterator[pa.Array]:
         model: LanguageModel = shared.value
-        for batch in text_slices(batches, "text", 4 << 20):
-            texts = [_code_points(x or "") for x in batch["text"].to_pylist()]
-            written = np.array([bool(model.letters[x].any()) for x in texts])
-            known = written & bool(model.languages)
-            coded = [_collapse(model.symbols[x]) if k else x[:0].astype(np.int64) for x, k in zip(texts, known)]
-            lengths = np.array([len(x) for x in coded])
-            n_blocks = -(-lengths // BLOCK)
-            flat = np.zeros((int(n_blocks.sum()), BLOCK), dtype=np.int64)
-            of_text = np.repeat(np.arange(len(coded)), n_blocks)
-            first = np.cumsum(n_blocks) - n_blocks
-            for x, at in zip(coded, first):
-                flat.reshape(-1)[at * BLOCK : at * BLOCK + len(x)] = x
-            valid = np.minimum(lengths[of_text] - (np.arange(len(flat)) - first[of_text]) * BLOCK, BLOCK)
-            names, scores = np.full(len(coded), UNDETERMINED, dtype=object), np.zeros(len(coded))
-            if len(flat):
-                phrases = count_phrases(model, flat, valid)
-                bits = np.stack([np.bincount(of_text, weights=p, minlength=len(coded)) for p in phrases], axis=1) * model.phrase_bits
-                best = bits.argmin(axis=1)
-                names[known] = np.array(model.languages, dtype=object)[best[known]]
-                scores[known] = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)[known]
-            columns = [*batch.columns, pa.array(names, type=pa.string()), pa.array(scores)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "lang_pred", "score"])
-
-    return predict
+        texts = [_code_points(x or "") for x in batch["text"].to_pylist()]
+        written = np.array([bool(model.letters[x].any()) for x in texts])
+        known = written & bool(model.languages)
+        coded = [_collapse(model.symbols[x]) if k else x[:0].astype(np.int64) for x, k in zip(texts, known)]
+        lengths = np.array([len(x) for x in coded])
+        n_blocks = -(-lengths // BLOCK)
+        flat = np.zeros((int(n_blocks.sum()), BLOCK), dtype=np.int64)
+        of_text = np.repeat(np.arange(len(coded)), n_blocks)
+        first = np.cumsum(n_blocks) - n_blocks
+        for x, at in zip(coded, first):
+            flat.reshape(-1)[at * BLOCK : at * BLOCK + len(x)] = x
+        valid = np.minimum(lengths[of_text] - (np.arange(len(flat)) - first[of_text]) * BLOCK, BLOCK)
+        names, scores = np.full(len(coded), UNDETERMINED, dtype=object), np.zeros(len(coded))
+        if len(flat):
+            phrases = count_phrases(model, flat, valid)
+            bits = np.stack([np.bincount(of_text, weights=p, minlength=len(coded)) for p in phrases], axis=1) * model.phrase_bits
+            best = bits.argmin(axis=1)
+            names[known] = np.array(model.languages, dtype=object)[best[known]]
+            scores[known] = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)[known]
+        columns = [pa.array(names, type=pa.string()), pa.array(scores), pa.array(written)]
+        yield pa.StructArray.from_arrays(columns, names=["lang_pred", "score", "written"])
+
+    # not repeatable in the optimizer's eyes, so that a condition on the result doesn't compute it twice
+    return F.arrow_udf(language, "lang_pred string, score double, written boolean").asNondeterministic()
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -213,23 +226,23 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     a model without languages gives ``und`` and 0.
     """
     model = docs.sparkSession.sparkContext.broadcast(learn_languages(labelled))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(_predict(model), "doc_id long, text string, lang_pred string, score double").drop("text")
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _language_of(model)("text").alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")
 
 
-def drop_unidentified(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def drop_unidentified(docs: DataFrame, labelled: DataFrame, label: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose text has a language; all columns stay.
 
     Only texts that are null or have no letter go.  That also holds where
-    ``labelled`` names no language, as in raw text.
+    ``labelled`` names no language, as in raw text.  ``label`` may name a column
+    of ``docs`` whose nulls are then filled with the language found.
     """
     model = learn_languages(labelled)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     taken = [f"_{k}" for k in range(len(docs.columns))]  # docs may have a column of any name
-    rows = docs.toDF(*taken).withColumn("text", F.col(taken[docs.columns.index("text")])).drop(taken[docs.columns.index("text")])
-    schema = StructType([*rows.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    found = rows.mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model)), schema)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(
-        *(F.col("text" if name == "text" else taken[k]).alias(name) for k, name in enumerate(docs.columns))
+    text = F.col(taken[docs.columns.index("text")])
+    found = docs.toDF(*taken).withColumn("found", _language_of(docs.sparkSession.sparkContext.broadcast(model))(text)).where("found.written")
+    return found.select(
+        *(F.coalesce(k, "found.lang_pred").alias(name) if name == label else F.col(k).alias(name) for k, name in zip(taken, docs.columns))
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.exact_duplicates import unused_name
 from ledgerline.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -107,6 +108,7 @@ def repeat_documents(docs: DataFrame, weights: list[float], share: float = 1.0,
 
     Rows without an id are mixed by the sample of the empty id.
     """
-    mix = mix_sources(docs, weights, share, max_epochs, seed).groupBy("doc_id").agg(F.max("repeats").alias("_times"))
-    rows = docs.join(mix.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).where("_times > 0")
-    return rows.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    times, name, time = (unused_name(docs, c) for c in ("times", "name", "time"))
+    mix = mix_sources(docs, weights, share, max_epochs, seed).groupBy(F.col("doc_id").alias(name)).agg(F.max("repeats").alias(times))
+    rows = docs.join(mix, F.col("doc_id").eqNullSafe(F.col(name))).where(F.col(times) > 0)
+    return rows.withColumn(time, F.explode(F.sequence(F.lit(1), times))).select(docs.columns)

@@ -3,11 +3,10 @@
 How documents combine depends only on how many pieces there are of each
 length, at most ``capacity`` numbers whatever the size of the corpus.  Over
 this histogram a configuration is a set of lengths that fits one sequence.
-The linear program "cover every piece with as few configurations as possible"
-is solved by multiplicative weights: lengths that lag behind in coverage weigh
-more, and a knapsack over the weights finds the best next configuration.
-Configurations are used a whole number of times, and what that leaves is packed
-by best fit on a scaled-down histogram, so the work doesn't grow with the corpus.
+A knapsack finds configurations that fill a sequence exactly, one after the
+other, from the lengths that lag most in coverage.  Each is used a whole number
+of times, and what that leaves is packed by best fit on a scaled-down
+histogram, so the work doesn't grow with the corpus.
 
 Pieces then find their place by their rank among those of equal length.
 """
@@ -21,10 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tokens import shared_encoder
+from ledgerline.llm.words import text_slices
 from ledgerline.session import materialize
 
 CAPACITY = 2048
@@ -32,13 +33,13 @@ END_ID = 0
 #: A knapsack chooses from the lengths that lag most in coverage, from more of them when these no longer fill a sequence.
 PRICED_LENGTHS = 128
 MOST_PRICED_LENGTHS = 512
-#: The share of pieces at which the linear program hands over to rounding.
-LEFT_TO_ROUNDING = 0.3
+#: The share of pieces at which the search for full sequences hands over to best fit.
+LEFT_TO_BEST_FIT = 0.3
 #: Pieces in one best-fit run, however many there are in the corpus.
 BEST_FIT_PIECES = 30_000
 ROWS_PER_RANKING = 1_000_000
 
-PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE = "at long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def best_configuration(values: np.ndarray, lengths: np.ndarray, most: np.ndarray, capacity: int) -> dict[int, int]:
@@ -89,8 +90,8 @@ def best_fit(left: dict[int, int], capacity: int) -> list[Counter]:
 def configurations(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, dict[int, int]]]:
     """``(times, {length: pieces})`` covering a histogram of lengths exactly.
 
-    The linear program ends when no configuration fills a sequence any more or
-    most pieces are covered.  The rest is rounded by best fit on a histogram
+    The search ends when no configuration fills a sequence any more or most
+    pieces are covered.  The rest is packed by best fit on a histogram
     made so many times smaller that it stays under ``BEST_FIT_PIECES``; its
     sequences are used that many times, and the remainders go round again.
     """
@@ -99,7 +100,7 @@ def configurations(histogram: dict[int, int], capacity: int = CAPACITY) -> list[
     open_ = demand.copy()
     used: list[tuple[int, dict[int, int]]] = []
     n_priced = PRICED_LENGTHS
-    while open_.sum() > LEFT_TO_ROUNDING * demand.sum():
+    while open_.sum() > LEFT_TO_BEST_FIT * demand.sum():
         lag = open_ / demand
         priced = np.argsort(-lag, kind="stable")[: min(n_priced, np.count_nonzero(open_))]
         # lag decides only between equally full configurations: all of it together weighs less than one token
@@ -150,7 +151,8 @@ def _pieces(ranks: str, capacity: int, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(ranks)
         end = END_ID.to_bytes(4, "little")
-        for batch in batches:
+        at = TaskContext.get().partitionId() << 33
+        for batch in text_slices(batches, "text"):
             rows, ids = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 encoded = encoder.encode(text.as_py() or "") + end
@@ -158,12 +160,13 @@ def _pieces(ranks: str, capacity: int, with_ids: bool):
                 stop = total % capacity or capacity
                 for piece in range(-(-total // capacity)):
                     part = encoded[4 * start : 4 * stop]
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(part)))
+                    rows.append((at, doc_id, piece, start, stop - start, zlib.crc32(part)))
+                    at += 1
                     if with_ids:
                         ids.append(part)
                     start, stop = stop, stop + capacity
-            columns = [pa.array(c, type=t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            columns = [pa.array(c, type=t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+            names = ["at", "doc_id", "piece", "start", "length", "ids_crc32"]
             if rows:
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, type=pa.binary())] * with_ids, names=names + ["ids"] * with_ids)
 
@@ -203,7 +206,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, w
     places = Places(configurations(histogram, capacity))
     # ranks within a length: within a share of its pieces first, then by the sizes of the shares before
     shares = 1 + sum(histogram.values()) // ROWS_PER_RANKING
-    shared = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
+    shared = pieces.drop("ids").withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
     sizes = shared.groupBy("length", "share").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("length", "share").orderBy("doc_id", "piece", "ids_crc32"))
@@ -212,9 +215,10 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, w
         .join(sizes.select("length", "share", before.alias("before")), ["length", "share"])
         .withColumn("rank", F.col("before") + F.col("within") - 1)
     )
-    names = pieces.columns
-    schema = PIECE + ", ids binary" * with_ids + ", sequence_id long, offset long"
-    return ranked.select(*names, "rank").mapInArrow(_placed(places, names), schema)
+    names = ["at", "doc_id", "piece", "start", "length", "ids_crc32"]
+    placed = ranked.select(*names, "rank").mapInArrow(_placed(places, names), PIECE + ", sequence_id long, offset long")
+    # ids wait in the saved table while their pieces are placed
+    return (placed.join(pieces.select("at", "ids"), "at") if with_ids else placed).drop("at")
 
 
 def packed_sequences(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:

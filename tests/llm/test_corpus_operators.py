@@ -15,6 +15,8 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from support_llm import words
 
+from ledgerline.llm.exact_duplicates import drop_exact_duplicates
+from ledgerline.llm.near_duplicates import drop_near_duplicates
 from ledgerline.llm import language_model, languages, licenses, mixing, packing, personal_data, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, length long"
@@ -112,6 +114,27 @@ def test_only_texts_without_letters_are_dropped(spark):
         assert sorted((r.doc_id or 0, r.text, r.source) for r in left.collect()) == [(0, "plain words", "s"), (2, "\U00020000", "s"), (5, "more words", "s")]
 
 
+def test_a_language_of_few_repeated_texts_is_learnt(spark):
+    # made-up: three Finnish-looking texts, each stored 2,000 times, beside many English-looking ones and one label that reads "und"
+    finnish = ["joki oli kylmä ja matala", "talo seisoi mäen päällä yksin", "hän käveli hiljaa metsän läpi"]
+    rows = [(k, finnish[k % 3], "fi") for k in range(6000)] + [(k, f"the river was cold and low on day {k} of the long winter", "en") for k in range(200)]
+    rows += [(1, "zzxq zzxq qqzx zxqz", "und")]
+    labelled = spark.createDataFrame([(*r, "s", 1) for r in rows], SCHEMA)
+    asked = spark.createDataFrame([(1, "hän käveli mäen päällä", None, "s", 1), (2, "the winter was cold", None, "s", 1), (3, "zzxq qqzx", None, "s", 1)], SCHEMA)
+    filled = languages.drop_unidentified(asked, labelled, label="lang")
+    assert {r.doc_id: r.lang for r in filled.collect()} == {1: "fi", 2: "en", 3: "und"}
+    assert {r.lang for r in languages.drop_unidentified(asked, labelled).collect()} == {None}
+
+
+def test_callers_columns_survive_dropping_and_mixing(spark):
+    names = ["doc_id", "text", "source", "same", "_same", "times", "name", "time", "_Time"]
+    rows = [(d, t, "s", "a", "b", "c", "d", "e", "f") for d, t in ((1, "one text here"), (1, "one text here"), (2, "ONE text here"), (None, "Alone"), (None, "one text here"))]
+    docs = spark.createDataFrame(rows, names)
+    for left in (drop_exact_duplicates(docs), drop_near_duplicates(docs), mixing.repeat_documents(docs, [1])):
+        assert left.columns == names and {tuple(r)[3:] for r in left.collect()} == {("a", "b", "c", "d", "e", "f")}
+    assert sorted((r.doc_id or 0, r.text) for r in drop_exact_duplicates(docs).collect()) == [(0, "Alone"), (2, "ONE text here")]
+
+
 def test_held_out_language_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = F.col("doc_id") % 4 == 2
