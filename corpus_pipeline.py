@@ -20,8 +20,8 @@ from ledgerline.session import materialize
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that can be told; texts that are null or without letters go."""
-    return languages.drop_unidentified(docs, docs)
+    """Documents in a language that can be told, with it where none is given; texts that are null or without letters go."""
+    return languages.drop_unidentified(docs, docs, label="lang")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
