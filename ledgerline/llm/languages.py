@@ -25,6 +25,8 @@ from ledgerline.session import materialize
 
 UNDETERMINED = "und"
 BLOCK = 1024
+#: Bytes of text parsed at a time; the working arrays take about 30 times as much.
+TEXT_AT_ONCE = 2 << 20
 #: Languages learnt at most, different texts of each, and the symbols kept of them, over all languages.
 MOST_LANGUAGES = 250
 SAMPLE_DOCUMENTS = 150
@@ -185,7 +187,7 @@ def _language_of(shared) -> Callable[[Column], Column]:
     def language(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             whole = pa.RecordBatch.from_arrays([column], names=["text"])
-            parts = [part for batch in text_slices(iter([whole]), "text", 4 << 20) for part in predict(batch)]
+            parts = [part for batch in text_slices(iter([whole]), "text", TEXT_AT_ONCE) for part in predict(batch)]
             yield pa.concat_arrays(parts) if parts else pa.array([], type=PREDICTED)
 
     def predict(batch: pa.RecordBatch) -> Iterator[pa.Array]:
@@ -196,7 +198,7 @@ def _language_of(shared) -> Callable[[Column], Column]:
         coded = [_collapse(model.symbols[x]) if k else x[:0].astype(np.int64) for x, k in zip(texts, known)]
         lengths = np.array([len(x) for x in coded])
         n_blocks = -(-lengths // BLOCK)
-        flat = np.zeros((int(n_blocks.sum()), BLOCK), dtype=np.int64)
+        flat = np.zeros((int(n_blocks.sum()), BLOCK), dtype=np.int32)
         of_text = np.repeat(np.arange(len(coded)), n_blocks)
         first = np.cumsum(n_blocks) - n_blocks
         for x, at in zip(coded, first):

@@ -17,8 +17,8 @@ import tiktoken
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-#: A worker forgets what it knows when it has seen this many distinct words (about 100 MB).
-REMEMBERED_WORDS = 400_000
+#: A worker forgets what it knows when it has seen this many distinct words (about 60 MB).
+REMEMBERED_WORDS = 250_000
 
 
 class WordEncoder(dict):

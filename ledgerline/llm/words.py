@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE = b" \t\n\x0b\x0c\r"
 
@@ -103,14 +104,14 @@ def split_words(column: pa.Array, trim: bool = False) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, text_starts), data)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each hold about ``max_bytes`` (a longer text comes alone).
 
     Keeps the working arrays small whatever the length of the texts; every row
     comes out once and whole.
     """
     for batch in batches:
-        sizes = np.array([len(x) if x is not None else 0 for x in batch.column(column).cast(pa.large_binary()).to_pylist()], dtype=np.int64)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         start = 0
         ends = np.cumsum(sizes)
         while start < batch.num_rows:
