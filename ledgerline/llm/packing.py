@@ -147,10 +147,16 @@ class Places:
         return self.sequence[k] + since // self.n[k], self.offset[k] + since % self.n[k] * length
 
 
+def id_width(ranks: str) -> int:
+    """Bytes that hold any id of a vocabulary."""
+    return 2 if ranks.count("\n") < 65_000 else 4
+
+
 def _pieces(ranks: str, capacity: int, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(ranks)
         end = END_ID.to_bytes(4, "little")
+        kind = f"<u{id_width(ranks)}"
         at = TaskContext.get().partitionId() << 33
         for batch in text_slices(batches, "text"):
             rows, ids = [], []
@@ -163,7 +169,7 @@ def _pieces(ranks: str, capacity: int, with_ids: bool):
                     rows.append((at, doc_id, piece, start, stop - start, zlib.crc32(part)))
                     at += 1
                     if with_ids:
-                        ids.append(part)
+                        ids.append(np.frombuffer(part, dtype="<u4").astype(kind).tobytes())
                     start, stop = stop, stop + capacity
             columns = [pa.array(c, type=t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
             names = ["at", "doc_id", "piece", "start", "length", "ids_crc32"]
@@ -191,7 +197,8 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, w
     takes the remainder.  Returns a row per piece: ``doc_id, piece, start``
     (ids of the document before it), ``length, ids_crc32`` (of the ids as
     little-endian unsigned 32-bit numbers), ``sequence_id, offset`` (its place
-    there), and with ``with_ids`` also ``ids``, those bytes.
+    there), and with ``with_ids`` also ``ids``, as little-endian unsigned numbers
+    of 16 bits, or of 32 for vocabularies that need them.
 
     A null text counts as empty and gives the end id alone.  Repeated rows and
     null ids are packed like any other.  ``ranks_file`` is read where this is
@@ -224,8 +231,9 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, w
 def packed_sequences(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
     """The packed sequences themselves: ``sequence_id, n_tokens, doc_ids, starts, ids``.
 
-    ``ids`` holds the sequence's token ids as little-endian unsigned 32-bit
-    numbers; ``doc_ids`` and ``starts`` tell which document begins where.
+    ``ids`` holds the sequence's token ids as little-endian unsigned numbers of
+    16 bits, or of 32 for vocabularies that need them; ``doc_ids`` and ``starts``
+    tell which document begins where.
     """
     placed = pack_documents(docs, ranks_file, capacity, with_ids=True)
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))  # at most capacity tokens

@@ -42,18 +42,19 @@ def test_packing_is_a_round_trip(docs):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     want = Counter((d, tuple(tokenizer.encode(t or "", add_special_tokens=False).ids + [0])) for d, t, *_ in ROWS)
     rows = packing.pack_documents(docs, RANKS, with_ids=True).collect()
-    assert all(zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in rows)
+    wide = lambda ids: np.frombuffer(ids, "<u2").astype("<u4")
+    assert all(zlib.crc32(wide(r.ids).tobytes()) == r.ids_crc32 and len(wide(r.ids)) == r.length for r in rows)
     once = [r for r in rows if r.doc_id not in (5,)]
     for doc_id in {r.doc_id for r in once}:
         ids = b"".join(r.ids for r in sorted((r for r in once if r.doc_id == doc_id), key=lambda r: r.piece))
-        assert (doc_id, tuple(np.frombuffer(ids, np.uint32).tolist())) in want
+        assert (doc_id, tuple(wide(ids).tolist())) in want
     ends = Counter()
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends[r.sequence_id]
         ends[r.sequence_id] += r.length
     assert max(ends.values()) <= 2048 and sum(ends.values()) == sum(len(ids) * n for (_, ids), n in want.items())
     sequences = packing.packed_sequences(docs, RANKS).collect()
-    assert {r.sequence_id: len(r.ids) // 4 for r in sequences} == dict(ends)
+    assert {r.sequence_id: len(wide(r.ids)) for r in sequences} == dict(ends)
 
 
 @pytest.mark.parametrize("scale", [1, 50])
