@@ -42,3 +42,9 @@ def date_problem(text: Column) -> Column:
         .when(has_day_shape(text), F.lit("impossible"))
         .otherwise(F.lit("bad_format"))
     )
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))

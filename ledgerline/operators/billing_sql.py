@@ -16,14 +16,14 @@ FROM enriched
 
 CLIENT_TOTALS_AT_1_1_SQL = f"""
 WITH {ENRICHED_CTES.strip()}
-SELECT client_name, round(sum(unit_price * quantity * 1.1), 4) AS Total_price_with_gst
+SELECT client_name, sum(unit_price * quantity * 1.1) AS Total_price_with_gst
 FROM enriched
 GROUP BY client_name
 """
 
 CLIENT_RECEIPTS_SQL = f"""
 WITH {ENRICHED_CTES.strip()}
-SELECT client_name, round(sum(unit_price * quantity * 1.03), 4) AS Total_price_with_gst
+SELECT client_name, sum(unit_price * quantity * 1.03) AS Total_price_with_gst
 FROM enriched
 GROUP BY client_name
 """
@@ -32,7 +32,7 @@ CLIENT_RECEIPTS_DEDUP_SQL = f"""
 WITH {DEDUP_CTES.strip()},
 {ITEM_LINES_CTES.strip().replace("FROM purchases", "FROM dedup_purchases", 1)},
 {CATALOG_CTES.strip()}
-SELECT client_name, round(sum(unit_price * quantity * 1.03), 4) AS Total_price_with_gst
+SELECT client_name, sum(unit_price * quantity * 1.03) AS Total_price_with_gst
 FROM item_lines
 WHERE product_id IN (SELECT Id FROM catalog_ids)
 GROUP BY client_name

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_GST_RATE, schemas
-from ledgerline.functions.json_text import parse_item_list, parse_product_doc
+from ledgerline.functions.json_text import parse_item_list, parse_product_doc, parse_product_docs
 from ledgerline.functions.money import taxed_amount
 
 
@@ -51,8 +51,7 @@ def product_catalog(docs: DataFrame, text_col: str = "products", options=None) -
     inside a generator so the optimizer cannot copy it into the null-Id
     filters that joins infer: each document is parsed exactly once.
     """
-    parsed = parse_product_doc(F.col(text_col), options)
-    return docs.select(F.inline(F.array(parsed)))
+    return docs.select(F.inline(parse_product_docs(F.col(text_col), options)))
 
 
 def lines_from_parsed(exploded: DataFrame, header=tuple(schemas.LINE_HEADER), item_col: str = "items_exp") -> DataFrame:

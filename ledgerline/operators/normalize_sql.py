@@ -23,6 +23,6 @@ FROM item_lines
 TAXED_LINES_SQL = f"""
 WITH {ITEM_LINES_CTES.strip()}
 SELECT client_name, seller_name, purchase_date, product_id, unit_price, quantity,
-       round(unit_price * quantity * 1.03, 4) AS amount
+       unit_price * quantity * 1.03 AS amount
 FROM item_lines
 """

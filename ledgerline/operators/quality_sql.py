@@ -132,7 +132,7 @@ UNBILLED_PRODUCTS_SQL = f"""
 WITH {ITEM_LINES_CTES.strip()},
 {CATALOG_CTES.strip()}
 SELECT product_id, count(*) AS n_lines, sum(quantity)::BIGINT AS units,
-       round(sum(unit_price * quantity * 1.03), 4) AS value_with_gst, count(DISTINCT client_name) AS n_clients
+       sum(unit_price * quantity * 1.03) AS value_with_gst, count(DISTINCT client_name) AS n_clients
 FROM item_lines
 WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT Id FROM catalog_ids)
 GROUP BY product_id

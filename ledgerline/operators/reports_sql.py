@@ -12,20 +12,20 @@ _AMOUNT = "unit_price * quantity * 1.03"
 
 SELLER_TOTALS_SQL = f"""
 WITH {ENRICHED_CTES.strip()}
-SELECT seller_name, round(sum({_AMOUNT}), 4) AS total_with_gst, count(*) AS n_lines
+SELECT seller_name, sum({_AMOUNT}) AS total_with_gst, count(*) AS n_lines
 FROM enriched GROUP BY seller_name
 """
 
 DAILY_TOTALS_SQL = f"""
 WITH {ENRICHED_CTES.strip()}
-SELECT {STRICT_DAY} AS purchase_day, round(sum({_AMOUNT}), 4) AS total_with_gst,
+SELECT {STRICT_DAY} AS purchase_day, sum({_AMOUNT}) AS total_with_gst,
        count(*) AS n_lines, count(DISTINCT client_name) AS n_clients
 FROM enriched GROUP BY 1
 """
 
 CATEGORY_TOTALS_SQL = f"""
 WITH {ENRICHED_CTES.strip()}
-SELECT Category, round(sum({_AMOUNT}), 4) AS total_with_gst, sum(quantity)::BIGINT AS units,
+SELECT Category, sum({_AMOUNT}) AS total_with_gst, sum(quantity)::BIGINT AS units,
        count(*) AS n_lines
 FROM enriched GROUP BY Category
 """
@@ -34,21 +34,21 @@ PRODUCT_SALES_SQL = f"""
 WITH {ITEM_LINES_CTES.strip()},
 {CATALOG_CTES.strip()}
 SELECT product_id, count(*) AS n_lines, sum(quantity)::BIGINT AS units,
-       round(sum({_AMOUNT}), 4) AS revenue_with_gst
+       sum({_AMOUNT}) AS revenue_with_gst
 FROM item_lines WHERE product_id IN (SELECT Id FROM catalog_ids)
 GROUP BY product_id
 """
 
 CLIENT_SELLER_TOTALS_SQL = f"""
 WITH {ENRICHED_CTES.strip()}
-SELECT client_name, seller_name, round(sum({_AMOUNT}), 4) AS total_with_gst, count(*) AS n_lines
+SELECT client_name, seller_name, sum({_AMOUNT}) AS total_with_gst, count(*) AS n_lines
 FROM enriched GROUP BY client_name, seller_name
 """
 
 MONTHLY_CLIENT_TOTALS_SQL = f"""
 WITH {ENRICHED_CTES.strip()}
 SELECT client_name, CAST(date_trunc('month', {STRICT_DAY}) AS DATE) AS purchase_month,
-       round(sum({_AMOUNT}), 4) AS total_with_gst
+       sum({_AMOUNT}) AS total_with_gst
 FROM enriched GROUP BY 1, 2
 """
 
@@ -60,9 +60,9 @@ days AS (
     WHERE client_name IS NOT NULL AND ({STRICT_DAY}) IS NOT NULL
     GROUP BY 1, 2
 )
-SELECT client_name, purchase_day, round(day_total, 4) AS day_total,
-       round(sum(day_total) OVER (PARTITION BY client_name ORDER BY purchase_day
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 4) AS running_total
+SELECT client_name, purchase_day, day_total,
+       sum(day_total) OVER (PARTITION BY client_name ORDER BY purchase_day
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
 FROM days
 """
 
@@ -77,7 +77,7 @@ FROM parsed_records GROUP BY client_name
 BRAND_COLOR_TOTALS_SQL = f"""
 WITH {ENRICHED_CTES.strip()}
 SELECT CASE WHEN grouping(Color) = 1 THEN 'brand' ELSE 'brand_color' END AS level,
-       Brand, Color, round(sum({_AMOUNT}), 4) AS total_with_gst, sum(quantity)::BIGINT AS units
+       Brand, Color, sum({_AMOUNT}) AS total_with_gst, sum(quantity)::BIGINT AS units
 FROM enriched GROUP BY GROUPING SETS ((Brand, Color), (Brand))
 """
 
@@ -89,7 +89,7 @@ monthly AS (
 )
 SELECT CASE grouping(seller_name, purchase_month) WHEN 0 THEN 'seller_month' WHEN 1 THEN 'seller' ELSE 'all' END
            AS level,
-       seller_name, purchase_month, round(sum(amount), 4) AS total_with_gst
+       seller_name, purchase_month, sum(amount) AS total_with_gst
 FROM monthly GROUP BY ROLLUP (seller_name, purchase_month)
 """
 
@@ -105,7 +105,7 @@ sums AS (
            coalesce(sum(amount) FILTER (NOT refund), 0) AS sales, -coalesce(sum(amount) FILTER (refund), 0) AS refunds
     FROM monthly GROUP BY ALL
 )
-SELECT seller_name, purchase_month, round(sales, 4) AS sales_with_gst, round(refunds, 4) AS refunds_with_gst,
+SELECT seller_name, purchase_month, sales AS sales_with_gst, refunds AS refunds_with_gst,
        CASE WHEN sales <> 0 THEN refunds / sales END AS refund_rate
 FROM sums
 """
@@ -147,7 +147,7 @@ receipts AS (
 TOP_CLIENTS_SQL = f"""
 {_RECEIPTS}
 SELECT CAST(row_number() OVER (ORDER BY round(total, 4) DESC, client_name) AS INTEGER) AS rank,
-       client_name, round(total, 4) AS Total_price_with_gst
+       client_name, total AS Total_price_with_gst
 FROM receipts
 WHERE client_name IS NOT NULL AND total IS NOT NULL AND NOT isnan(total)
 ORDER BY round(total, 4) DESC, client_name
@@ -203,6 +203,6 @@ GROUP BY product_id ORDER BY approx_lines DESC, product_id LIMIT 20
 
 REFUNDS_PER_CLIENT_SQL = f"""
 WITH {ENRICHED_CTES.strip()}
-SELECT client_name, count(*) AS n_refund_lines, round(sum({_AMOUNT}), 4) AS refund_with_gst
+SELECT client_name, count(*) AS n_refund_lines, sum({_AMOUNT}) AS refund_with_gst
 FROM enriched WHERE quantity < 0 GROUP BY client_name
 """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_GST_RATE
-from ledgerline.functions.dates import month_start, strict_day
+from ledgerline.functions.dates import month_start, strict_day, utc_date
 from ledgerline.functions.json_text import parse_item_list
 from ledgerline.functions.money import taxed_amount
 from ledgerline.operators.billing import matched_lines
@@ -43,7 +43,7 @@ def order_invoices(purchases: DataFrame, product_docs: DataFrame, rate: float =
 
 
 def monthly_charges(purchases: DataFrame, product_docs: DataFrame, rate: float = DEFAULT_GST_RATE) -> DataFrame:
-    """What each client is charged per month of receipt, apart by whether the purchase is of that month.
+    """What each client is charged per month (UTC) of receipt, apart by whether the purchase is of that month.
 
     ``client_name, statement_month, current_charges, other_charges``; the
     latter holds late and early records and those without a valid date.
@@ -51,7 +51,7 @@ def monthly_charges(purchases: DataFrame, product_docs: DataFrame, rate: float =
     lines = order_lines(dedup_purchases(purchases), header=("client_name", "purchase_date", "received_at"))
     billed = matched_lines(lines, product_catalog(product_docs)).select(
         "client_name",
-        F.trunc(F.col("received_at").cast("date"), "month").alias("statement_month"),
+        month_start(utc_date("received_at")).alias("statement_month"),
         month_start(strict_day(F.col("purchase_date"))).alias("purchase_month"),
         taxed_amount(rate=rate).alias("amount"),
     )

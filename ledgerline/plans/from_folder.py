@@ -4,10 +4,8 @@ Each function reads the raw tables it needs from ``data_dir`` with declared
 schemas, runs the operators, and returns a lazy DataFrame (jobs whose
 purpose is to write also write, then return what they wrote, read back).
 
-Money columns are returned rounded to four decimals: prices have at most two
-decimals and tax multipliers two more, so four places is the exact decimal
-value, and rounding removes floating-point noise that otherwise depends on
-the order in which a distributed sum adds its partial results.
+Money columns are unrounded doubles, whose last digits can depend on the order
+in which a distributed sum adds its partial results.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as dt
 
 from ledgerline import DEFAULT_GST_RATE, schemas
-from ledgerline.functions.money import money
 from ledgerline.operators import (
     approx,
     baskets,
@@ -40,10 +37,6 @@ from ledgerline.streaming import jobs as streams
 CLIENT_TOTALS_RATE = 1.1
 
 
-def _round_money(df: DataFrame, *cols: str) -> DataFrame:
-    return df.withColumns({c: money(c) for c in cols})
-
-
 # --- scans -----------------------------------------------------------------
 
 
@@ -88,7 +81,7 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines priced with tax at the default multiplier."""
     lines = normalize.order_lines(inputs.purchases(spark, data_dir))
-    return _round_money(normalize.line_amount(lines, DEFAULT_GST_RATE), "amount")
+    return normalize.line_amount(lines, DEFAULT_GST_RATE)
 
 
 # --- billing ---------------------------------------------------------------
@@ -106,7 +99,7 @@ def client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = normalize.order_lines(inputs.purchases(spark, data_dir), header=("client_name",))
     catalog = normalize.product_catalog(inputs.product_docs(spark, data_dir))
     totals = billing.client_totals(billing.pair_lines(lines, catalog), CLIENT_TOTALS_RATE)
-    return _round_money(totals, "Total_price_with_gst")
+    return totals
 
 
 def client_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +107,7 @@ def client_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = billing.client_receipts(
         inputs.purchases(spark, data_dir), inputs.product_docs(spark, data_dir), DEFAULT_GST_RATE
     )
-    return _round_money(receipts, "Total_price_with_gst")
+    return receipts
 
 
 def client_receipts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +115,7 @@ def client_receipts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = billing.client_receipts_dedup(
         inputs.purchases(spark, data_dir), inputs.product_docs(spark, data_dir), DEFAULT_GST_RATE
     )
-    return _round_money(receipts, "Total_price_with_gst")
+    return receipts
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -136,7 +129,7 @@ def write_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client receipts written as flat JSON Lines to a fresh folder and read back."""
     receipts = billing.client_receipts(*_inputs(spark, data_dir))
     back = jobs.write_and_read(receipts, scratch_path(spark, "write-json"), "json")
-    return _round_money(back, "Total_price_with_gst")
+    return back
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +143,14 @@ def write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each save mode leaves after writing the receipts twice into one folder."""
     receipts = billing.client_receipts(*_inputs(spark, data_dir))
     out = jobs.save_modes_demo(receipts, scratch_path(spark, "write-modes"))
-    return _round_money(out, "Total_price_with_gst")
+    return out
 
 
 def write_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts written in JSON, Parquet, ORC and CSV and read back, tagged by format."""
     receipts = billing.client_receipts(*_inputs(spark, data_dir))
     out = jobs.formats_demo(receipts, scratch_path(spark, "write-formats"))
-    return _round_money(out, "Total_price_with_gst")
+    return out
 
 
 RECEIPTS_TABLE = "ledgerline_client_receipts"
@@ -166,7 +159,7 @@ RECEIPTS_TABLE = "ledgerline_client_receipts"
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts saved as a named catalog table (created or replaced) and read back by name."""
     receipts = billing.client_receipts(*_inputs(spark, data_dir))
-    return _round_money(jobs.save_receipts_table(receipts, RECEIPTS_TABLE), "Total_price_with_gst")
+    return jobs.save_receipts_table(receipts, RECEIPTS_TABLE)
 
 
 def receipts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,39 +170,39 @@ def receipts_job(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.table_path(data_dir, inputs.PRODUCT_DOCS),
         scratch_path(spark, "receipts-job"),
     )
-    return _round_money(out, "Total_price_with_gst")
+    return out
 
 
 def scan_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts from copies of both raw tables in Parquet, ORC, JSON and CSV, tagged by format."""
     purchases, docs = _inputs(spark, data_dir)
     out = jobs.receipts_by_format(spark, purchases, docs, scratch_path(spark, "scan-formats"))
-    return _round_money(out, "Total_price_with_gst")
+    return out
 
 
 def receipts_any_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts of the billing job on catalog tables and on delimited files, tagged by source."""
     purchases, docs = _inputs(spark, data_dir)
     out = jobs.receipts_by_source(spark, purchases, docs, scratch_path(spark, "any-source"))
-    return _round_money(out, "Total_price_with_gst")
+    return out
 
 
 def order_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """An itemised invoice per order, written as JSON Lines and read back."""
     out = jobs.issue_invoices(*_inputs(spark, data_dir), scratch_path(spark, "invoices"))
-    return _round_money(out, "net_total", "total_with_gst")
+    return out
 
 
 def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's charges per month of receipt, late ones apart, with the running balance."""
     out = jobs.issue_statements(*_inputs(spark, data_dir), scratch_path(spark, "statements"))
-    return _round_money(out, "current_charges", "other_charges", "balance")
+    return out
 
 
 def refund_rate_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds as a share of taxed sales, per seller and month."""
     out = reports.refund_rate_by_seller(*_inputs(spark, data_dir))
-    return _round_money(out, "sales_with_gst", "refunds_with_gst")
+    return out
 
 
 def order_lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +259,7 @@ def item_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered product ids absent from the catalog, with what they leave unbilled."""
-    return _round_money(quality.missing_catalog_products(*_inputs(spark, data_dir)), "value_with_gst")
+    return quality.missing_catalog_products(*_inputs(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,37 +285,37 @@ def feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxed sales and line count per seller over catalog-matched lines."""
-    return _round_money(reports.seller_totals(*_inputs(spark, data_dir)), "total_with_gst")
+    return reports.seller_totals(*_inputs(spark, data_dir))
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxed sales, line count and distinct buyers per valid purchase day."""
-    return _round_money(reports.daily_totals(*_inputs(spark, data_dir)), "total_with_gst")
+    return reports.daily_totals(*_inputs(spark, data_dir))
 
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxed sales, units and line count per catalog category."""
-    return _round_money(reports.category_totals(*_inputs(spark, data_dir)), "total_with_gst")
+    return reports.category_totals(*_inputs(spark, data_dir))
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and taxed revenue per product, each matched line counted once."""
-    return _round_money(reports.product_sales(*_inputs(spark, data_dir)), "revenue_with_gst")
+    return reports.product_sales(*_inputs(spark, data_dir))
 
 
 def client_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxed spend and line count per (client, seller) pair."""
-    return _round_money(reports.client_seller_totals(*_inputs(spark, data_dir)), "total_with_gst")
+    return reports.client_seller_totals(*_inputs(spark, data_dir))
 
 
 def monthly_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxed spend per client per calendar month of purchase."""
-    return _round_money(reports.monthly_client_totals(*_inputs(spark, data_dir)), "total_with_gst")
+    return reports.monthly_client_totals(*_inputs(spark, data_dir))
 
 
 def client_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's taxed spend per purchase day and cumulated to that day."""
-    return _round_money(reports.client_running_totals(*_inputs(spark, data_dir)), "day_total", "running_total")
+    return reports.client_running_totals(*_inputs(spark, data_dir))
 
 
 def client_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,27 +325,27 @@ def client_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_color_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxed sales and units per catalog brand and color, with brand subtotals."""
-    return _round_money(reports.brand_color_totals(*_inputs(spark, data_dir)), "total_with_gst")
+    return reports.brand_color_totals(*_inputs(spark, data_dir))
 
 
 def seller_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxed sales per seller and month, seller subtotals and a grand total."""
-    return _round_money(reports.seller_month_rollup(*_inputs(spark, data_dir)), "total_with_gst")
+    return reports.seller_month_rollup(*_inputs(spark, data_dir))
 
 
 def client_totals_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client totals keyed by a name matched regardless of case, spacing and Unicode form."""
-    return _round_money(reports.client_totals_normalized(*_inputs(spark, data_dir)), "Total_price_with_gst")
+    return reports.client_totals_normalized(*_inputs(spark, data_dir))
 
 
 def refund_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, refund lines and the taxed amount they subtract."""
-    return _round_money(reports.refund_totals(*_inputs(spark, data_dir)), "refund_with_gst")
+    return reports.refund_totals(*_inputs(spark, data_dir))
 
 
 def client_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw client names sharing a matching key with another spelling, each with its total."""
-    return _round_money(reports.client_name_variants(*_inputs(spark, data_dir)), "Total_price_with_gst")
+    return reports.client_name_variants(*_inputs(spark, data_dir))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,7 +369,7 @@ def product_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred clients with the largest taxed totals."""
     receipts = billing.client_receipts(*_inputs(spark, data_dir))
-    return _round_money(ranking.top_clients(receipts), "Total_price_with_gst")
+    return ranking.top_clients(receipts)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,7 +392,7 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of taxed order value per seller."""
-    return _round_money(approx.approx_order_value_quantiles(*_inputs(spark, data_dir)), "p50", "p90", "p99")
+    return approx.approx_order_value_quantiles(*_inputs(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,7 +425,7 @@ def client_seller_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client segments from k-means on recency, frequency and spend."""
-    return _round_money(models.client_segments(*_inputs(spark, data_dir)), "monetary")
+    return models.client_segments(*_inputs(spark, data_dir))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,7 +435,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxed daily sales forecast for thirty days after the data ends, per seller and overall."""
-    return _round_money(models.revenue_forecast(*_inputs(spark, data_dir)), "forecast_total_with_gst")
+    return models.revenue_forecast(*_inputs(spark, data_dir))
 
 
 # --- merges and incremental runs ----------------------------------------------------
@@ -455,7 +448,7 @@ def receipts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts of records received before 2024-07-01 UTC, with the later batch merged in."""
     purchases, docs = _inputs(spark, data_dir)
     out = jobs.receipts_upsert(spark, purchases, docs, scratch_path(spark, "receipts-upsert"), UPSERT_CUT)
-    return _round_money(out, "Total_price_with_gst")
+    return out
 
 
 def incremental_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,7 +457,7 @@ def incremental_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "incremental-receipts")
     for bound in jobs.run_bounds(purchases, INCREMENTAL_RUNS):
         jobs.incremental_run(spark, purchases, docs, root, bound)
-    return _round_money(ReceiptsTable(spark, root).read(), "Total_price_with_gst")
+    return ReceiptsTable(spark, root).read()
 
 
 # --- streams -------------------------------------------------------------------
@@ -489,7 +482,7 @@ def receipts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = streams.receipts_stream(
         _purchase_stream(spark, data_dir), inputs.product_docs(spark, data_dir), f"{run}/sink", f"{run}/checkpoint"
     )
-    return _round_money(out, "Total_price_with_gst")
+    return out
 
 
 def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,7 +491,7 @@ def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = streams.daily_revenue_stream(
         _purchase_stream(spark, data_dir), inputs.product_docs(spark, data_dir), f"{run}/sink", f"{run}/checkpoint"
     )
-    return _round_money(out, "total_with_gst")
+    return out
 
 
 def watermarked_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,7 +500,7 @@ def watermarked_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     out = streams.watermarked_daily_revenue(
         _purchase_stream(spark, data_dir), inputs.product_docs(spark, data_dir), f"{run}/sink", f"{run}/checkpoint"
     )
-    return _round_money(out, "total_with_gst")
+    return out
 
 
 def arrival_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,5 +523,5 @@ def feed_receipts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = streams.feed_receipts_stream(
         _feed_stream(spark, data_dir), inputs.product_docs(spark, data_dir), f"{run}/sink", f"{run}/checkpoint"
     )
-    return _round_money(out, "Total_price_with_gst")
+    return out
 

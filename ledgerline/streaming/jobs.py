@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import DEFAULT_GST_RATE, schemas
-from ledgerline.functions.dates import strict_day
+from ledgerline.functions.dates import strict_day, utc_date
 from ledgerline.functions.json_text import (
     first_char,
     is_json,
@@ -24,7 +24,6 @@ from ledgerline.functions.json_text import (
 from ledgerline.operators.billing import WEIGHT, catalog_multiplicity, weighted_count, weighted_total
 from ledgerline.operators.dedup import payload_hash
 from ledgerline.operators.normalize import order_lines, product_catalog
-from ledgerline.operators.quality import utc_date
 from ledgerline.session import materialize
 from ledgerline.streaming.sinks import keyed_changelog_writer, read_latest, run_until_caught_up
 

@@ -8,7 +8,7 @@ from ledgerline.operators.raw_sql import CATALOG_CTES, ENRICHED_CTES, ITEM_LINES
 
 DAILY_REVENUE_SQL = f"""
 WITH {ENRICHED_CTES.strip()}
-SELECT {STRICT_DAY} AS purchase_day, round(sum(unit_price * quantity * 1.03), 4) AS total_with_gst,
+SELECT {STRICT_DAY} AS purchase_day, sum(unit_price * quantity * 1.03) AS total_with_gst,
        count(*) AS n_lines
 FROM enriched WHERE ({STRICT_DAY}) IS NOT NULL GROUP BY 1
 """
@@ -49,7 +49,7 @@ FEED_RECEIPTS_SQL = f"""
 WITH {_FEED_PURCHASES.strip()},
 {ITEM_LINES_CTES.strip().replace("FROM purchases", "FROM feed_purchases", 1)},
 {CATALOG_CTES.strip()}
-SELECT l.client_name, round(sum(l.unit_price * l.quantity * 1.03), 4) AS Total_price_with_gst
+SELECT l.client_name, sum(l.unit_price * l.quantity * 1.03) AS Total_price_with_gst
 FROM item_lines l JOIN catalog c ON l.product_id = c.Id
 GROUP BY l.client_name
 """

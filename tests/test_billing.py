@@ -198,9 +198,9 @@ def _plan(df):
 
 def test_single_parse_per_item_list(spark, sf001):
     plan = _plan(from_folder.client_receipts(spark, sf001))
-    assert plan.count("from_json(ArrayType") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(product_id") == 1
     plan = _plan(from_folder.explode_items(spark, sf001))
-    assert plan.count("from_json(ArrayType") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(product_id") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
@@ -212,7 +212,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_catalog_parsed_once(spark, sf001):
     for name in ("client_receipts", "enrich_lines", "daily_totals"):
         plan = _plan(getattr(from_folder, name)(spark, sf001))
-        assert plan.count("from_json(StructField(Id") == 1, name
+        assert plan.count("from_json(ArrayType(StructType(StructField(Id") == 1, name
 
 
 def test_reports_stay_in_the_jvm(spark, sf001):
