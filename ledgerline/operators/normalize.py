@@ -75,6 +75,13 @@ def order_lines(
     return purchases.select(*header, F.inline(parse_item_list(F.col(text_col), options)))
 
 
+def numbered_lines(purchases: DataFrame, header: tuple[str, ...], text_col: str = "order_item_list") -> DataFrame:
+    """As :func:`order_lines`, with each line's place in its item list, from 1, as ``line_no``."""
+    # the outer generator keeps the optimizer from copying the parse into a filter on the list's size
+    lines = purchases.select(*header, F.posexplode_outer(parse_item_list(F.col(text_col))).alias("_at", "_item")).where("_at IS NOT NULL")
+    return lines.select(*header, (F.col("_at") + 1).alias("line_no"), "_item.*")
+
+
 def line_amount(lines: DataFrame, rate: float = DEFAULT_GST_RATE, out_col: str = "amount") -> DataFrame:
     """Order lines with their taxed amount, unit_price x quantity x rate, unrounded."""
     return lines.withColumn(out_col, taxed_amount("unit_price", "quantity", rate))

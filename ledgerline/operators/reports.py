@@ -206,6 +206,24 @@ def client_totals_normalized(purchases: DataFrame, product_docs: DataFrame, rate
     )
 
 
+def client_retention(purchases: DataFrame) -> DataFrame:
+    """How many clients who first bought in ``cohort_month`` buy again ``months_after`` it.
+
+    Records without a client or a valid date are left out.  A client's months
+    are gathered as a set, which starts in each task and never exceeds the
+    calendar, however many records the client has.
+    """
+    month = month_start(strict_day(F.col("purchase_date")))
+    dated = purchases.select("client_name", month.alias("month")).where("client_name IS NOT NULL AND month IS NOT NULL")
+    clients = dated.groupBy("client_name").agg(F.collect_set("month").alias("months"))
+    seen = clients.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    after = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = seen.groupBy("cohort_month", after.alias("months_after")).agg(F.count(F.lit(1)).alias("n_active"))
+    # every client is active in its first month; a cohort has one row per month
+    size = F.first("n_active").over(Window.partitionBy("cohort_month").orderBy("months_after"))
+    return counts.select("cohort_month", "months_after", size.alias("n_clients"), "n_active", (F.col("n_active") / size).alias("retention"))
+
+
 def refund_totals(purchases: DataFrame, product_docs: DataFrame, rate: float = DEFAULT_GST_RATE) -> DataFrame:
     """Per client, catalog-matched refund lines (negative quantities) and the taxed amount they subtract."""
     paired = _paired(purchases, product_docs, ["client_name"]).where(F.col("quantity") < 0)

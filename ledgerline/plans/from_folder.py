@@ -21,11 +21,13 @@ from ledgerline.operators import (
     billing,
     dedup,
     graph,
+    history,
     models,
     normalize,
     quality,
     ranking,
     reports,
+    sequences,
 )
 from ledgerline.plans import inputs, jobs
 from ledgerline.plans.receipts_table import ReceiptsTable
@@ -363,6 +365,26 @@ def product_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_price_stats(inputs.purchases(spark, data_dir))
 
 
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients of each first month buy again in each later month."""
+    return reports.client_retention(inputs.purchases(spark, data_dir))
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line beside the price last charged for its product."""
+    return history.price_changes(inputs.purchases(spark, data_dir))
+
+
+def refund_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each refund is covered by what the client had bought before."""
+    return history.refund_settlement(*_inputs(spark, data_dir))
+
+
+def member_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that club members buy one after the other."""
+    return sequences.purchase_sequences(inputs.member_purchases(spark, data_dir))
+
+
 # --- rankings ------------------------------------------------------------------
 
 

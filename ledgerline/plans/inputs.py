@@ -1,7 +1,7 @@
 """Locating the raw tables inside a data folder.
 
 A data folder holds one Parquet table per input (``purchases.parquet``,
-``product_docs.parquet``, ``order_feed.parquet``).  Every job that runs from a
+``product_docs.parquet``, ``order_feed.parquet``, ``member_purchases.parquet``).  Every job that runs from a
 folder resolves its inputs here, always with declared schemas.
 
 For tables of a few large row groups, set ``spark.ledgerline.scan.tasks`` in
@@ -23,6 +23,7 @@ from ledgerline.sources.tables import (
 PURCHASES = "purchases"
 PRODUCT_DOCS = "product_docs"
 ORDER_FEED = "order_feed"
+MEMBER_PURCHASES = "member_purchases"
 SCAN_TASKS = "spark.ledgerline.scan.tasks"
 
 
@@ -35,6 +36,11 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread(spark, scan_orders(spark, table_path(data_dir, PURCHASES)))
 
 
+def member_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw purchase records of club members, shaped like ``purchases``."""
+    return _spread(spark, scan_orders(spark, table_path(data_dir, MEMBER_PURCHASES)))
+
+
 def product_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw catalog documents."""
     return _spread(spark, scan_products(spark, table_path(data_dir, PRODUCT_DOCS)))

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("purchases", "product_docs", "order_feed")
+RAW_TABLES = ("purchases", "product_docs", "order_feed", "member_purchases")
 
 
 def data_root() -> str:
