@@ -35,6 +35,7 @@ from ledgerline.session import scratch_path
 from ledgerline.sinks.files import read_files
 from ledgerline.sources import tables
 from ledgerline.streaming import jobs as streams
+from ledgerline.streaming import quiet
 
 CLIENT_TOTALS_RATE = 1.1
 
@@ -531,6 +532,12 @@ def arrival_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.arrival_rate_stream(_purchase_stream(spark, data_dir), f"{run}/sink", f"{run}/checkpoint")
 
 
+def quiet_clients_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of more than ninety days in which a client ordered nothing, from the purchase stream."""
+    run = scratch_path(spark, "quiet-clients-stream")
+    return quiet.quiet_clients_stream(_purchase_stream(spark, data_dir), f"{run}/sink", f"{run}/checkpoint")
+
+
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-log messages landed as purchase-shaped rows; bad payloads quarantined."""
     run = scratch_path(spark, "feed-ingest")

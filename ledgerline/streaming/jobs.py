@@ -231,6 +231,11 @@ def payload_problem(payload) -> F.Column:
     )
 
 
+def payload_field(name: str) -> F.Column:
+    """One field of a message's payload, parsed with the declared schema."""
+    return F.from_json(F.col("payload"), schemas.FEED_PAYLOAD).getField(name)
+
+
 def land_messages(feed: DataFrame) -> DataFrame:
     """Log messages as purchase-shaped rows plus a ``_problem`` column (null when landed).
 

@@ -4,7 +4,7 @@ Once a stream has processed all its input, its keyed result equals the
 batch computation over the same rows.
 """
 
-from ledgerline.operators.raw_sql import CATALOG_CTES, ENRICHED_CTES, ITEM_LINES_CTES, STRICT_DAY, WS
+from ledgerline.operators.raw_sql import CATALOG_CTES, DEDUP_CTES, ENRICHED_CTES, ITEM_LINES_CTES, STRICT_DAY, WS
 
 DAILY_REVENUE_SQL = f"""
 WITH {ENRICHED_CTES.strip()}
@@ -53,3 +53,14 @@ SELECT l.client_name, sum(l.unit_price * l.quantity * 1.03) AS Total_price_with_
 FROM item_lines l JOIN catalog c ON l.product_id = c.Id
 GROUP BY l.client_name
 """
+
+QUIET_SPELLS_SQL = f"""
+WITH {DEDUP_CTES.strip()},
+orders AS (
+    SELECT client_name, received_at AS last_order_at,
+           lead(received_at) OVER (PARTITION BY client_name ORDER BY received_at) AS returned_at
+    FROM dedup_purchases WHERE client_name IS NOT NULL
+)
+SELECT client_name, last_order_at, returned_at FROM orders
+WHERE epoch_us(coalesce(returned_at, (SELECT max(received_at) FROM purchases))) - epoch_us(last_order_at) > 90 * 86400000000
+"""

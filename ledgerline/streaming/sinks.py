@@ -28,9 +28,12 @@ def keyed_changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], before: int | None = None) -> DataFrame:
     """Current value per key: the row written by the latest micro-batch holding that key.
 
+    ``before`` leaves out that micro-batch and later ones, for a batch that builds
+    on earlier results and may be replayed.
+
     Keys compare null-safely (a null key is a key).  ``max_by`` runs as a
     partial aggregate, so a key updated in every batch costs one row per task.
     """
@@ -41,6 +44,8 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequ
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+    if before is not None:
+        changes = changes.where(F.col(BATCH_COL) < before)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(
