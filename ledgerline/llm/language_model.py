@@ -18,7 +18,7 @@ exactly, and sends each text its share of the score back.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ BITS_PER_ENTRY = 14
 HASHES = 5
 #: Pairs that one task adds up.
 PAIRS_PER_BUCKET = 2_000_000
+BYTES_PER_WORD = 6
 #: Occurrences of a word that its share of all tokens weighs as much as.
 PRIOR = 2000.0
 #: Stands before and after each text.
@@ -321,6 +322,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     model, total = learn(texts.where("NOT held_out"))
+    # links are dealt out for all texts, of which those learnt from may be few
+    size = F.octet_length("text")
+    every, learnt = texts.agg(F.coalesce(F.sum(size), F.lit(0)), F.coalesce(F.sum(F.when(~F.col("held_out"), size)), F.lit(0))).first()
+    more = -(-(every - learnt) // BYTES_PER_WORD // PAIRS_PER_BUCKET)
+    model = replace(model, buckets=model.buckets + more, rare_buckets=model.rare_buckets + more)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     parts = texts.mapInArrow(_score(shared), LINKS).groupBy("bucket").applyInArrow(_count_links(shared), PARTS)
     base = F.col("logs") - F.col("n_tokens") * float(np.log10(model.denominator))

@@ -86,7 +86,9 @@ def _tile(threshold: float):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         first = rows[rows.side == 0].sort_values("node")
         second = rows[rows.side == 1].sort_values("node")
-        same = second.empty
+        same = rows.i.iloc[0] == rows.j.iloc[0]
+        if not same and (first.empty or second.empty):  # a block can be empty by chance
+            return pd.DataFrame({"node": [], "links": [], "root": []}).astype("int64")
         other = first if same else second
         a = np.stack(first.embedding.to_numpy()).astype(np.float64) if len(first) else np.zeros((0, 1))
         b = a if same else np.stack(other.embedding.to_numpy()).astype(np.float64)

@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 import sys
 import zlib
 from collections import Counter
@@ -244,3 +245,24 @@ def test_token_counts_match_best_segmentation(docs):
 
     got = Counter((r.doc_id, r.n_words, r.n_tokens) for r in token_counts.count_tokens(docs, vocabulary).collect())
     assert got == Counter((d, len((t or "").split()), sum(map(tokens, (t or "").split()))) for d, t, *_ in ROWS)
+
+
+def test_long_spelt_out_addresses_are_found_whole(spark):
+    # made-up addresses
+    known = [f"write to user{k}.name@mail{k}.example.org or call +1 555 010 {1000 + k} today" for k in range(60)]
+    asked = [
+        "ask jane.doe [at] mail [dot] example [dot] org about it", "jane_doe-smith (at) mail (dot) example (dot) com",
+        "ask " + "jane." * 12 + "doe at example dot org now",
+    ]
+    rows = spark.createDataFrame(list(enumerate([*asked, *known])), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(rows).collect()}
+    for k, text in enumerate(asked[:2]):
+        start, end = text.index("jane"), max(text.find(e) + 3 for e in ("org", "com"))
+        assert got[k] == f"email:{start}:{end}"
+
+
+def test_a_long_text_of_addresses_takes_seconds():
+    text = " ".join(f"u{k}@example.org" for k in range(60_000))
+    start = time.monotonic()
+    found = personal_data.all_spans(text, personal_data.pattern_spans(text), personal_data.SemiMarkovField())
+    assert len(found) == 60_000 and time.monotonic() - start < 20

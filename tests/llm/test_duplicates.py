@@ -140,7 +140,7 @@ def test_vectors_match_brute_force(spark):
     rows += [(300 + k, rows[5][1], 2) for k in range(4)] + [(310, [0.0] * 16, 1), (311, None, 1), (312, [float("nan")] * 16, 1), (313, rows[1][1], None)]
     rows += [(314, [None] + rows[1][1][1:], 1), (315, rows[1][1][:8], 1), (316, [], 1), (317, [float("inf")] + [0.0] * 15, 1)]
     table = spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<float>, label int, node int")
-    for block_rows in (4096, 16):
+    for block_rows in (4096, 16, 2):  # in the smallest, some blocks are empty
         got = near_duplicate_vectors(table, 0.93, block_rows).collect()
         assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == vector_groups(rows, 0.93)
         assert all(r.kept == (r.vec_id == r.component_id) for r in got)
