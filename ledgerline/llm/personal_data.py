@@ -209,11 +209,14 @@ def _windows(text: str) -> Iterator[list[re.Match]]:
     """Runs of tokens around digits, at-signs and hosts, with up to ``CONTEXT`` tokens on either side."""
     marks = [(m.start(), m.end()) for m in MARKED.finditer(text)]
     for m in HOST.finditer(text):
-        reach, name = REACH, ""
-        while not name and reach < 2 * m.start() + REACH:  # a name longer than what was read goes on before it
+        reach = REACH
+        while True:  # a name longer than what was read goes on before it
             since = max(0, m.start() - reach)
-            name, reach = text[since : m.start()].rstrip(" [({<").rstrip(LOCAL_PART), 2 * reach
-        marks.append((since + len(name), m.end()))
+            before = text[since : m.start()].rstrip(" [({<").rstrip(LOCAL_PART)
+            if before or not since:
+                break
+            reach *= 2
+        marks.append((since + len(before), m.end()))
     marks.sort()
     upto = 0
     while upto < len(marks):

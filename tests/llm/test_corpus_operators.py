@@ -261,6 +261,12 @@ def test_long_spelt_out_addresses_are_found_whole(spark):
         assert got[k] == f"email:{start}:{end}"
 
 
+def test_hosts_without_a_name_before_them_are_no_addresses():
+    for text in ("@example.org", "at example.org", " " * 50 + "@example.org", "x" * 100 + "@example.org"):
+        spans = personal_data.all_spans(text, personal_data.pattern_spans(text), personal_data.SemiMarkovField())
+        assert spans == ([(0, 0, len(text))] if text[0] == "x" else [])
+
+
 def test_a_long_text_of_addresses_takes_seconds():
     text = " ".join(f"u{k}@example.org" for k in range(60_000))
     start = time.monotonic()
