@@ -28,6 +28,7 @@ from ledgerline.operators import (
     ranking,
     reports,
     sequences,
+    similar,
 )
 from ledgerline.plans import inputs, jobs
 from ledgerline.plans.receipts_table import ReceiptsTable
@@ -245,6 +246,11 @@ def duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_products(normalize.product_catalog(inputs.product_docs(spark, data_dir)))
 
 
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of product ids that seem to name the same product."""
+    return similar.similar_products(normalize.product_catalog(inputs.product_docs(spark, data_dir)))
+
+
 def bad_purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose purchase date is missing, misformatted or impossible."""
     return quality.bad_purchase_dates(inputs.purchases(spark, data_dir))
