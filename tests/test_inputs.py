@@ -10,6 +10,7 @@ from ledgerline.plans import from_folder, jobs
 from ledgerline.sinks.files import write_files
 from ledgerline.sources.tables import scan_orders, scan_products
 from ledgerline.streaming import jobs as streams
+from support import normalize_rows
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +23,8 @@ def folder(spark, tiny, tmp_path_factory):
 
 
 def _rows(df):
-    return sorted(map(tuple, df.collect()), key=str)
+    """Rows with money to four decimals; a sum's last digits depend on the order it is added up in."""
+    return normalize_rows(df.collect())
 
 
 def test_streams_read_folders_of_files(spark, tiny, folder):
