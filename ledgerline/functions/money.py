@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgerline import DEFAULT_GST_RATE
 
 # Prices carry at most two decimals and the tax multiplier two more, so an
-# exact amount never has more than four decimals.  Rounding a double total to
-# four places recovers that exact decimal and removes summation-order noise.
+# exact amount never has more than four decimals.  Ranks compare totals rounded
+# to four places, so that the order of a sum's parts doesn't decide them.
 MONEY_SCALE = 4
 
 
@@ -40,9 +40,3 @@ def total_units(quantity: Column | str = "quantity") -> Column:
     """
     col = F.col(quantity) if isinstance(quantity, str) else quantity
     return F.sum(col.cast("decimal(19,0)")).try_cast("long")
-
-
-def money(value: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """A money total rounded half-up to ``scale`` decimals (NaN and null kept)."""
-    col = F.col(value) if isinstance(value, str) else value
-    return F.round(col, scale)
