@@ -1,13 +1,21 @@
 """Erasing one client from stored tables, in every spelling of the name.
 
-A :class:`ReplaceableTable` has two places.  Its rows are in one of them; a
-replacement is written to the other, then a short log switches over, then the
-first place is overwritten with nothing, which deletes its files.  A run
-stopped at any point leaves the table readable, and the next run completes it.
+A :class:`ReplaceableTable` keeps its rows in one folder, named by the last
+record of a short log.  A replacement goes to a new folder, then a log record
+switches over.  A run stopped at any point leaves the table readable, and the
+next run starts from there.
+
+Replaced folders still hold the erased rows.  Those that the same
+:class:`ReplaceableTable` wrote are deleted at once.  Older ones are never
+touched: :meth:`ReplaceableTable.unused` lists them, and the erasure is complete
+when whoever looks after the storage has deleted them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,39 +29,64 @@ ERASED = "table_name string, rows_removed long, rows_kept long"
 
 
 class ReplaceableTable:
-    """Parquet rows that can be replaced as a whole without a moment in which they can't be read."""
+    """Parquet rows that can be replaced as a whole without a moment in which they can't be read.
+
+    One job at a time may replace a table's rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self._written: set[str] = set()
 
-    def _switches(self) -> int:
+    def _current(self) -> str | None:
+        """Name of the folder that holds the rows; the log has one short record per replacement."""
         try:
-            return self.spark.read.schema("at timestamp").json(f"{self.root}/switches").count()
+            log = self.spark.read.schema("number long, folder string").json(f"{self.root}/switches")
+            last = log.orderBy(F.desc("number")).first()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
-                return 0
+                return None
             raise
-
-    def _place(self, switches: int) -> str:
-        return f"{self.root}/rows-{switches % 2}"
+        return last.folder if last else None
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was stored yet."""
-        switches = self._switches()
-        if not switches:
+        folder = self._current()
+        if folder is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._place(switches))
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows``, which may be read from this table, in place of all others."""
-        switches = self._switches()
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._place(switches + 1))
-        self.spark.range(1).select(F.current_timestamp().alias("at")).coalesce(1).write.mode("append").json(f"{self.root}/switches")
-        self.clear_replaced()
-
-    def clear_replaced(self) -> None:
-        """Delete the files of the rows replaced last, also those left by a run that was stopped."""
-        self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self._place(self._switches() + 1))
+        folder = f"rows-{uuid.uuid4().hex}"
+        self._written.add(folder)
+        rows.select(*self.schema.names).write.parquet(f"{self.root}/{folder}")
+        self._switch(folder)
+        self._delete_own()
+
+    def _switch(self, folder: str) -> None:
+        record = self.spark.createDataFrame([(time.time_ns(), folder)], "number long, folder string")
+        record.coalesce(1).write.mode("append").json(f"{self.root}/switches")
+
+    def _files(self):
+        """The root as a Hadoop path, with its file system."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _delete_own(self) -> None:
+        """Delete the folders that this object wrote and that no longer hold the rows."""
+        _, files = self._files()
+        for folder in self._written - {self._current()}:
+            files.delete(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}"), True)
+            self._written.discard(folder)
+
+    def unused(self) -> list[str]:
+        """Folders with replaced rows, or rows of a stopped run, that are left to delete by hand."""
+        path, files = self._files()
+        if not files.exists(path):
+            return []
+        names = {status.getPath().getName() for status in files.listStatus(path)}
+        return [f"{self.root}/{n}" for n in sorted(names - {self._current()}) if n.startswith("rows-")]
 
 
 def spellings(names: DataFrame, client: str) -> DataFrame:
@@ -81,7 +114,8 @@ def erase_client(spark: SparkSession, client: str, tables: dict[str, Replaceable
     messages, which go if their key or the name in their payload matches;
     a payload that can't be read leaves the decision to the key.  All other rows
     stay as they are, and a table without the client isn't rewritten.  Running
-    this again removes nothing and completes a run that was stopped.
+    this again removes nothing, or what a stopped run had left.  Afterwards, delete
+    the folders that each table's :meth:`ReplaceableTable.unused` lists.
     """
     counts = []
     for name, table in tables.items():
@@ -94,7 +128,5 @@ def erase_client(spark: SparkSession, client: str, tables: dict[str, Replaceable
         before, kept = rows.count(), left.count()
         if kept < before:
             table.replace(left)
-        else:
-            table.clear_replaced()
         counts.append((name, before - kept, kept))
     return spark.createDataFrame(counts, ERASED)

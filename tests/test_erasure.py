@@ -6,6 +6,8 @@ import datetime as dt
 import json
 from pathlib import Path
 
+import pytest
+
 from ledgerline import schemas
 from ledgerline.plans.erasure import ReplaceableTable, erase_client
 
@@ -52,18 +54,28 @@ def test_every_spelling_goes_from_every_file(spark, tmp_path):
     assert {r.rows_removed for r in again} == {0}
 
 
-def test_a_stopped_run_leaves_the_table_readable_and_is_completed(spark, tmp_path):
-    for stop in ("before the switch", "after the switch"):
-        root = tmp_path / stop.replace(" ", "-")
-        table = stored(spark, root)["purchases"]
-        whole = table.read().count()
-        stopped = ReplaceableTable(spark, table.root, table.schema)
-        if stop == "before the switch":
-            stopped.read().limit(2).write.mode("overwrite").parquet(stopped._place(stopped._switches() + 1))
-            assert table.read().count() == whole
-        else:
-            stopped.clear_replaced = lambda: None
-            stopped.replace(stopped.read().where("client_name = 'Jose Silva'"))
-            assert table.read().count() == 1 and files_naming(root / "purchases", spark, "JOSÉ SILVA")
-        erase_client(spark, "José Silva", {"purchases": table})
-        assert not files_naming(root / "purchases", spark, "JOSÉ SILVA")
+def test_a_stopped_run_leaves_the_table_readable_and_is_completed(spark, tmp_path, monkeypatch):
+    table = stored(spark, tmp_path)["purchases"]
+    whole = table.read().count()
+
+    def stop(folder):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "_switch", stop)
+        with pytest.raises(InterruptedError):
+            erase_client(spark, "José Silva", {"purchases": table})
+    assert table.read().count() == whole
+    erase_client(spark, "José Silva", {"purchases": table})
+    assert table.read().count() == 4
+    assert not table.unused() and not files_naming(tmp_path / "purchases", spark, "JOSÉ SILVA")
+
+
+def test_folders_of_earlier_runs_are_listed_and_left_alone(spark, tmp_path):
+    earlier = stored(spark, tmp_path)["purchases"]
+    (old,) = (tmp_path / "purchases").glob("rows-*")
+    table = ReplaceableTable(spark, earlier.root, earlier.schema)
+    erase_client(spark, "José Silva", {"purchases": table})
+    assert table.read().count() == 4
+    assert table.unused() == [str(old)]
+    assert spark.read.parquet(str(old)).count() == 8
