@@ -32,6 +32,7 @@ from ledgerline.operators import (
 )
 from ledgerline.plans import inputs, jobs
 from ledgerline.plans.receipts_table import ReceiptsTable
+from ledgerline.plans.warehouse import SalesWarehouse, message_orders, purchase_orders
 from ledgerline.session import scratch_path
 from ledgerline.sinks.files import read_files
 from ledgerline.sources import tables
@@ -216,6 +217,16 @@ def order_lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_lines_by_day(spark, path)
 
 
+def sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines of all three sources, each order once, from stored sales, client, seller and product tables."""
+    store = SalesWarehouse(spark, scratch_path(spark, "sales-warehouse"))
+    orders = purchase_orders(inputs.purchases(spark, data_dir), inputs.PURCHASES)
+    orders = orders.unionByName(purchase_orders(inputs.member_purchases(spark, data_dir), inputs.MEMBER_PURCHASES))
+    orders = orders.unionByName(message_orders(inputs.order_feed(spark, data_dir), inputs.ORDER_FEED))
+    store.load(orders, inputs.product_docs(spark, data_dir))
+    return store.order_lines()
+
+
 # --- quality ---------------------------------------------------------------
 
 

@@ -22,7 +22,7 @@ FROM parsed_records GROUP BY 1
 """
 
 
-def _payload_text(name: str) -> str:
+def payload_text(name: str) -> str:
     return (
         f"CASE json_type(payload, '$.{name}') WHEN 'VARCHAR' THEN json_extract_string(payload, '$.{name}') "
         f"WHEN 'NULL' THEN NULL ELSE json_extract(payload, '$.{name}')::VARCHAR END AS {name}"
@@ -37,10 +37,10 @@ feed_objects AS (
 ),
 feed_purchases AS (
     SELECT NULL::BIGINT AS purchase_id,
-           {_payload_text("client_name")},
-           {_payload_text("seller_name")},
-           {_payload_text("purchase_date")},
-           {_payload_text("order_item_list")},
+           {payload_text("client_name")},
+           {payload_text("seller_name")},
+           {payload_text("purchase_date")},
+           {payload_text("order_item_list")},
            NULL::TIMESTAMPTZ AS received_at
     FROM feed_objects
 )"""
