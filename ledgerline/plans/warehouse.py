@@ -113,8 +113,11 @@ class SalesWarehouse:
 
     def order_lines(self) -> DataFrame:
         """Every stored sale with the names of its client, seller and product, null where it has none."""
-        products = self.products().withColumn("in_catalog", F.lit(True))
-        sales = self.table("sales").join(self.table("clients"), "client_key", "left").join(self.table("sellers"), "seller_key", "left")
+        # one client or product can hold a large share of all sales: a hash of the names lets
+        # those sales stream past, where a sort-merge join would sort them all in one task
+        clients = self.table("clients").hint("shuffle_hash")
+        products = self.products().withColumn("in_catalog", F.lit(True)).hint("shuffle_hash")
+        sales = self.table("sales").join(clients, "client_key", "left").join(self.table("sellers"), "seller_key", "left")
         return sales.join(products, "product_id", "left").select(
             "source", "order_ref", "line_no", "client_name", "seller_name", "purchase_day", "product_id", "product_name",
             F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"), "unit_price", "quantity", "amount_with_gst",

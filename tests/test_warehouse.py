@@ -1,5 +1,7 @@
 """The sales warehouse against SQL, over repeated, stopped and later loads; small orders are made up."""
 
+import re
+
 import pytest
 
 from ledgerline import schemas
@@ -57,6 +59,22 @@ def test_later_loads_add_only_what_is_new(spark, tmp_path, monkeypatch):
     assert (new.client_name, new.seller_name, new.product_name, new.in_catalog) == ("Ann", "", None, True)
 
 
+def test_sales_of_a_large_client_or_product_are_not_sorted_to_find_names(spark, tmp_path):
+    store = SalesWarehouse(spark, str(tmp_path))
+    orders = [("shop", str(i), "Ann", "Bo", "2024-01-01", f"[{LINE % 1}]") for i in range(3)]
+    store.load(spark.createDataFrame(orders, ORDERS), docs(spark, '{"Id":1,"Name":"a"}'))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for tables of names too large to send to every task
+    try:
+        lines = store.order_lines()
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"SortMergeJoin \[(client_key|product_id)", plan)
+        assert {(r.client_name, r.seller_name, r.product_name) for r in lines.collect()} == {("Ann", "Bo", "a")}
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_empty_warehouse_and_empty_load(spark, tmp_path):
     store = SalesWarehouse(spark, str(tmp_path))
     assert store.order_lines().count() == 0
