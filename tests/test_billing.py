@@ -1,5 +1,9 @@
 """Billing core: parsing, order lines, catalog matching and client totals."""
 
+import datetime as dt
+import json
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -258,3 +262,20 @@ def test_failfast_option_stops_on_broken_payload(spark):
     assert normalize.order_lines(orders).count() == 0
     with pytest.raises(Exception, match="(?i)malformed|FAILFAST"):
         normalize.order_lines(orders, options={"mode": "FAILFAST"}).collect()
+
+
+def test_exploded_long_lists_are_stored_once(spark, tmp_path):
+    # made-up orders of 150 products each, and some without a list
+    rng = random.Random(3)
+    orders = []
+    for order in range(130):
+        items = [{"product_id": rng.randrange(10**6), "unit_price": rng.randrange(10**4) / 100, "quantity": 1, "note": f"{rng.random():.16f}"} for _ in range(150)]
+        orders.append((order, "c", "s", "2024-01-01", json.dumps(items), dt.datetime(2024, 1, 2)))
+    orders += [(order, "c", "s", "2024-01-01", text, dt.datetime(2024, 1, 2)) for order, text in ((900, None), (901, ""), (902, "[]"))]
+    purchases = spark.createDataFrame(orders, schemas.PURCHASES).coalesce(1)
+    spread = normalize.spread_long_lists(purchases)
+    assert sorted(spread.collect(), key=lambda r: r.purchase_id) == purchases.collect()
+    normalize.explode_items(normalize.parse_items(spread)).write.parquet(f"{tmp_path}/lines")
+    assert spark.read.parquet(f"{tmp_path}/lines").count() == 130 * 150
+    written = sum(f.stat().st_size for f in (tmp_path / "lines").glob("*.parquet"))
+    assert written < 3 * sum(len(row[4] or "") for row in orders)
