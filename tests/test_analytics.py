@@ -213,6 +213,25 @@ def test_recommendations_are_new_catalog_products(spark, tiny):
     assert not bought & {(r.client_name, r.product_id) for r in rows}
 
 
+def test_neighbours_match_brute_force(spark):
+    import datetime as dt
+    import json
+
+    # made-up baskets of up to six out of fifteen products
+    rng = random.Random(8)
+    made = [set(rng.sample(range(15), rng.randrange(7))) for _ in range(80)]
+    rows = [(i, "c", "s", "2024-01-01", json.dumps([{"product_id": p} for p in b]), dt.datetime(2024, 1, 2)) for i, b in enumerate(made)]
+    found = models.product_neighbours(spark.createDataFrame(rows, schemas.PURCHASES), n=4)
+    want = set()
+    for a in range(15):
+        shared = {b: sum({a, b} <= m for m in made) for b in range(15) if b != a}
+        alike = {b: k / math.sqrt(sum(a in m for m in made) * sum(b in m for m in made)) for b, k in shared.items() if k}
+        want |= {(a, b, alike[b]) for b in sorted(alike, key=lambda b: (-alike[b], b))[:4]}
+    assert {tuple(r) for r in found.collect()} == want
+    # basket counts join single products, never the far more numerous pairs
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_recommendations_beat_best_sellers_on_later_purchases(spark):
     import datetime as dt
     import json
