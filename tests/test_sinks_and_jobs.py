@@ -12,6 +12,7 @@ from ledgerline.operators import billing
 from ledgerline.plans import from_folder, jobs
 from ledgerline.plans.receipts_table import ReceiptsTable
 from ledgerline.sinks import FILE_FORMATS, read_files, write_files, write_with_mode
+from ledgerline.sinks.files import read_json_folders, write_json_folders
 from support import assert_same_rows
 
 # Made-up receipts covering every value a text format could mangle.
@@ -108,6 +109,49 @@ def test_receipts_job_reruns_leave_only_new_result(spark, tmp_path, tiny):
     assert_same_rows(flat, expected.collect())
 
 
+def test_many_client_folders_take_few_tasks(spark, tmp_path):
+    # made-up purchases: 400 clients with one line each
+    purchases, docs, out = (str(tmp_path / name) for name in ("purchases", "docs", "receipts"))
+    item = '[{"product_id": 1, "unit_price": 2.0, "quantity": 3}]'
+    bought = [(i, f"Client {i}", "Seller", "2024-01-01", item, dt.datetime(2024, 1, 1)) for i in range(400)]
+    spark.createDataFrame(bought, schemas.PURCHASES).coalesce(1).write.parquet(purchases)
+    spark.createDataFrame([('{"Id": 1}',)], schemas.PRODUCT_DOCS).coalesce(1).write.parquet(docs)
+    context = spark.sparkContext
+    context.setJobGroup("receipts", "receipts of many clients")
+    try:
+        back = jobs.receipts_job(spark, purchases, docs, out).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted((r.client_name, round(r.Total_price_with_gst, 9)) for r in back) == sorted((f"Client {i}", 6.18) for i in range(400))
+    assert len([name for name in os.listdir(out) if name.startswith("client_name=")]) == 400
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("receipts") for s in status.getJobInfo(job).stageIds}
+    assert sum(info.numTasks for s in stages if (info := status.getStageInfo(s))) < 400
+
+
+def test_json_folders_equal_a_partitioned_write(spark, tmp_path):
+    # made-up names with every character that Spark escapes, and two that share the default folder
+    names = ["Client A", " a/b\\c ", "50%41 = 'x' #1?", '"{[^]}*:', "line\nbreak\r\x7f\x01", "007", ".", "", None]
+    values = [1.5, None, float("nan"), -0.0, 1e300, 2.0, 3.0, 4.0, 5.0]
+    df = spark.createDataFrame(list(zip(names, values)), schemas.RECEIPTS)
+    ours, spark_made = str(tmp_path / "of %41 tasks"), str(tmp_path / "spark")
+    write_json_folders(spark.createDataFrame([("Gone Client", 1.0)], schemas.RECEIPTS), ours, "client_name")
+    write_json_folders(df, ours, "client_name")
+    write_files(df, spark_made, "json", partition_by="client_name")
+    assert {n for n in os.listdir(ours) if n[0] != "."} == {n for n in os.listdir(spark_made) if n[0] != "."}
+    want = [(name or None, value) for name, value in zip(names, values)]
+    assert_same_rows(read_json_folders(spark, ours, schemas.RECEIPTS, "client_name"), want)
+    assert_same_rows(read_files(spark, ours, schemas.RECEIPTS).select("client_name", "Total_price_with_gst"), want)
+
+
+def test_json_folders_keep_accents(spark, tmp_path):
+    # made-up names; the second write has to clear the first one's folders
+    df = spark.createDataFrame([("Zoé Ünïcode", 1.0), ("東京", 2.0)], schemas.RECEIPTS)
+    for rows in (df, df.limit(1)):
+        write_json_folders(rows, str(tmp_path / "out"), "client_name")
+        assert_same_rows(read_json_folders(spark, str(tmp_path / "out"), schemas.RECEIPTS, "client_name"), rows.collect())
+
+
 def test_lines_by_day_replaces_only_loaded_days(spark, tmp_path, tiny):
     raw = from_folder.scan_orders(spark, tiny)
     path = str(tmp_path / "lines")
